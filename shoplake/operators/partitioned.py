@@ -1,0 +1,133 @@
+"""Parquet tables updated by replacing whole partitions, with a commit log.
+
+Plain Parquet has no transactions, so a table here is:
+
+* ``<root>/data``    -- Parquet partitioned by one column; a batch rewrites
+  only the partitions it touches (dynamic partition overwrite);
+* ``<root>/_commits`` -- an append-only JSON log, one record per committed
+  batch: its id, a sequence number and the list of live partition values.
+
+Readers take the latest record and read only live partitions, so a partition
+that a batch emptied disappears without deleting files, and a batch whose id
+is already in the log is skipped, which makes replays no-ops and lets a
+restarted job resume after the last committed batch.  The list of live
+partition values is small metadata (months or hash buckets), not data.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from shoplake.session import stage
+
+
+class PartitionedTable:
+    def __init__(self, spark: SparkSession, root: str, partition_col: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_col = partition_col
+        self.data_path = f"{self.root}/data"
+        self.log_path = f"{self.root}/_commits"
+        self._records: list[dict] | None = None
+
+    # -- commit log ---------------------------------------------------------
+
+    def _log(self) -> list[dict]:
+        """Commit records, read from storage once per handle, then kept current."""
+        if self._records is None:
+            try:
+                rows = self.spark.read.text(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            records = [json.loads(r.value) for r in rows if r.value]
+            self._records = sorted(records, key=lambda r: r["seq"])
+        return self._records
+
+    def committed_batches(self) -> list[str]:
+        return [r["batch"] for r in self._log()]
+
+    def last_commit(self) -> dict | None:
+        log = self._log()
+        return log[-1] if log else None
+
+    def live_values(self) -> list:
+        last = self.last_commit()
+        return list(last["live"]) if last else []
+
+    def _append_commit(self, batch: str, live: list, extra: dict | None = None) -> None:
+        last = self.last_commit()
+        seq = (last["seq"] + 1) if last else 0
+        entry = {"batch": batch, "seq": seq, "live": sorted(live)}
+        if extra is not None:
+            entry["extra"] = extra
+        record = json.dumps(entry)
+        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode(
+            "append"
+        ).text(self.log_path)
+        self._log().append(json.loads(record))
+
+    # -- data -----------------------------------------------------------------
+
+    def read(self) -> DataFrame | None:
+        """The table as of the latest commit, or None before the first one."""
+        last = self.last_commit()
+        if last is None:
+            return None
+        df = self.spark.read.parquet(self.data_path)
+        live = last["live"]
+        if not live:
+            return df.limit(0)
+        values = [self._typed(v) for v in live]
+        return df.filter(F.col(self.partition_col).isin(values))
+
+    def _typed(self, v):
+        import datetime as dt
+
+        if isinstance(v, str) and len(v) == 10 and v[4] == "-" and v[7] == "-":
+            return dt.date.fromisoformat(v)
+        return v
+
+    def replace_partitions(
+        self,
+        content: DataFrame,
+        batch: str,
+        touched: list,
+        staged: bool = False,
+        extra: dict | None = None,
+    ) -> bool:
+        """Replace the ``touched`` partitions with ``content`` and commit.
+
+        ``content`` must hold the complete new rows of every touched
+        partition (it may leave some touched partitions empty).  Returns False
+        without writing when ``batch`` is already committed.  ``staged`` says
+        that ``content`` is already materialized and reads nothing of this
+        table.  ``extra`` is small metadata stored in the commit record, so it
+        commits atomically with the data.
+        """
+        if batch in self.committed_batches():
+            return False
+        if not staged:
+            # Materialize first: content may read the partitions being replaced.
+            content = stage(content, f"{self.root}/_staging/{batch}-{uuid.uuid4().hex[:8]}")
+        staged = content
+        present = [
+            r[0]
+            for r in staged.select(self.partition_col).distinct().collect()
+        ]
+        if present:
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(self.partition_col)
+                .parquet(self.data_path)
+            )
+        touched_s = {str(v) for v in touched}
+        live = {str(v) for v in self.live_values()} - touched_s
+        live |= {str(v) for v in present}
+        self._append_commit(batch, sorted(live), extra)
+        return True

@@ -116,13 +116,18 @@ def product_categories(products: DataFrame) -> DataFrame:
 
 
 def sale_lines(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, fx_rates: DataFrame
+    orders: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    fx_rates: DataFrame,
+    rates: DataFrame | None = None,
 ) -> DataFrame:
     """Valid current order lines with order attributes and amounts.
 
     ``orders`` and ``lines`` are the current versions.  The result carries the
     fact columns plus order context used by reports (status, voucher, payment
-    method, unit price, discount).
+    method, unit price, discount).  ``rates`` is an already built
+    ``daily_rates`` table; when omitted it is derived from ``fx_rates``.
     """
     o = orders.filter(F.col("status") != F.lit("cancelled")).select(
         "order_id",
@@ -162,9 +167,9 @@ def sale_lines(
             | (F.col("status") == F.lit("returned")),
         )
     )
-    rated = attach_rate(
-        with_amounts, daily_rates(fx_rates), F.col("currency"), F.col("order_date")
-    )
+    if rates is None:
+        rates = daily_rates(fx_rates)
+    rated = attach_rate(with_amounts, rates, F.col("currency"), F.col("order_date"))
     return rated.withColumn("net_vnd", F.col("net") * F.col("rate"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,3 +53,14 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (a folder in the shared checkpoint area) and
+    read it back.
+
+    Cuts the lineage in one job; ``Dataset.checkpoint`` would compute an
+    unpersisted plan twice.  ``path`` must be a new folder made by the caller.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
