@@ -51,7 +51,7 @@ def customer_value_report(sales: DataFrame) -> DataFrame:
         "units",
         "revenue",
         F.when(F.col("orders") == 0, F.lit(None).cast("double"))
-        .otherwise(F.try_divide(F.col("revenue"), F.col("orders")).cast("double"))
+        .otherwise(F.col("revenue").cast("double") / F.col("orders").cast("double"))
         .alias("avg_order_value"),
     )
 

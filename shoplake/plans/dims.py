@@ -511,7 +511,7 @@ def price_check_report(sale_lines: DataFrame, history: DataFrame) -> DataFrame:
     ratio = F.when(
         F.col("effective_price").isNull() | (F.col("effective_price") == 0),
         F.lit(None).cast("double"),
-    ).otherwise(F.try_divide(F.col("unit_price"), F.col("effective_price")).cast("double"))
+    ).otherwise(F.col("unit_price").cast("double") / F.col("effective_price").cast("double"))
     exact = F.try_divide(F.col("unit_price"), F.col("effective_price"))
     flag = (
         F.when(F.col("effective_price").isNull(), "no_price")

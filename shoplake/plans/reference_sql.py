@@ -13,7 +13,15 @@ import re
 from importlib import resources
 
 # Derived tables that report statements may name, in dependency order.
-DERIVED = ["fact_sales", "cur_orders_view", "fact_orders", "events_clean", "sessions_view"]
+DERIVED = [
+    "fact_sales",
+    "cur_orders_view",
+    "fact_orders",
+    "events_clean",
+    "sessions_view",
+    "shopper_history_view",
+    "price_history_view",
+]
 
 
 def _read(name: str) -> str:

@@ -41,9 +41,9 @@ def _ratio(num, den):
 
 
 def _dec_ratio(num, den):
-    """Exact decimal ratio num / den as a double; null when den is null or 0."""
+    """Ratio of decimal amounts as a double; null when den is null or 0."""
     return F.when(den == 0, F.lit(None).cast("double")).otherwise(
-        F.try_divide(num, den).cast("double")
+        num.cast("double") / den.cast("double")
     )
 
 

@@ -1,6 +1,6 @@
 -- Sales fact: one row per valid current order line (DuckDB dialect).
 WITH cur_orders AS (
-    SELECT * REPLACE (lower(trim(status)) AS status)
+    SELECT * REPLACE (lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) AS status)
     FROM shop_orders
     QUALIFY row_number() OVER (
         PARTITION BY order_id ORDER BY updated_at DESC, source_lsn DESC) = 1
