@@ -481,7 +481,8 @@ def url_path(url: str = "landing_url"):
     """Path of a URL: no scheme or host, nothing from '?' or '#', lower-cased."""
     no_host = F.regexp_replace(F.col(url), r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", "")
     path = F.lower(F.regexp_extract(no_host, r"^([^?#]*)", 1))
-    return F.when(path == "", F.lit("/")).otherwise(path)
+    # A missing URL has an empty path, like a bare host.
+    return F.when(F.coalesce(path, F.lit("")) == "", F.lit("/")).otherwise(path)
 
 
 def landing_page_bounce_report(sessions: DataFrame) -> DataFrame:
