@@ -69,14 +69,20 @@ def attach_rate(
     currency: Column,
     on_date: Column,
     home_currency: str = "VND",
+    last_day=None,
 ) -> DataFrame:
     """Add ``rate`` and ``rate_date``: the quote in force on ``on_date``.
 
     The home currency converts at 1 with ``rate_date = on_date``.  A currency
     or date before its first quote gets nulls.  ``rates`` is the bounded
-    output of ``daily_rates`` and is broadcast.
+    output of ``daily_rates`` and is broadcast.  ``last_day`` (the latest
+    quote day) may be given when already known; otherwise it is a scalar
+    subquery over ``rates``.
     """
-    last_day = rates.agg(F.max("last_day")).scalar()
+    if last_day is None:
+        last_day = rates.agg(F.max("last_day")).scalar()
+    else:
+        last_day = F.lit(last_day)
     keyed = (
         facts.withColumn("__cur", currency)
         .withColumn("__on", on_date)

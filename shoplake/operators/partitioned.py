@@ -99,6 +99,7 @@ class PartitionedTable:
         touched: list,
         staged: bool = False,
         extra: dict | None = None,
+        present: list | None = None,
     ) -> bool:
         """Replace the ``touched`` partitions with ``content`` and commit.
 
@@ -107,7 +108,8 @@ class PartitionedTable:
         without writing when ``batch`` is already committed.  ``staged`` says
         that ``content`` is already materialized and reads nothing of this
         table.  ``extra`` is small metadata stored in the commit record, so it
-        commits atomically with the data.
+        commits atomically with the data.  ``present`` lists the partition
+        values ``content`` holds, when the caller already knows them.
         """
         if batch in self.committed_batches():
             return False
@@ -115,10 +117,10 @@ class PartitionedTable:
             # Materialize first: content may read the partitions being replaced.
             content = stage(content, f"{self.root}/_staging/{batch}-{uuid.uuid4().hex[:8]}")
         staged = content
-        present = [
-            r[0]
-            for r in staged.select(self.partition_col).distinct().collect()
-        ]
+        if present is None:
+            present = [
+                r[0] for r in staged.select(self.partition_col).distinct().collect()
+            ]
         if present:
             (
                 staged.write.mode("overwrite")

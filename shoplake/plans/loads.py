@@ -129,80 +129,91 @@ def unmatched_lines(order_lines: DataFrame, shop_orders: DataFrame, products: Da
 class IncrementalSalesFact:
     """The sales fact kept current by applying batches of order/line changes.
 
-    Every batch is first landed (``<root>/_landing``, one partition per batch
-    id, so landing again is idempotent).  Orders named by the batch are then
-    recomputed from all landed rows of those orders, and the month partitions
-    that held or now hold them are replaced.  Committed batch ids are in the
-    table's commit log: a replayed batch changes nothing and a restart
-    resumes after the last committed batch.
+    Applying a batch recomputes every order the batch names from all change
+    rows seen so far (the feed archive up to and including the batch) and
+    replaces the month partitions that held or now hold those orders;
+    partitions left empty drop out of the table.  Committed batch ids are in
+    the table's commit log: a replayed batch changes nothing and a restart
+    resumes after the last committed batch.  Each batch costs one staged
+    write, one small read of its partition values and one partition write.
     """
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame, fx_rates: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.products = products
-        self.fx_rates = fx_rates
         self.table = PartitionedTable(spark, f"{self.root}/fact", "order_month")
         # Reference tables are fixed during a run: materialize the bounded
         # daily rate table and the product keys once for all batches.
         tag = uuid.uuid4().hex[:8]
         self.rates = stage(wh_mod.daily_rates(fx_rates), f"{self.root}/_ref/rates-{tag}")
+        self.last_rate_day = self.rates.agg(F.max("last_day")).collect()[0][0]
         self.product_keys = stage(
             products.select("product_id").distinct(), f"{self.root}/_ref/products-{tag}"
         )
 
-    def _land(self, name: str, rows: DataFrame, batch: str) -> None:
-        (
-            rows.withColumn("batch_id", F.lit(batch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{self.root}/_landing/{name}")
-        )
-
-    def _landed(self, name: str, batches: list[str]) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.root}/_landing/{name}")
-        return df.filter(F.col("batch_id").isin(batches)).drop("batch_id")
-
-    def apply(self, batch: str, orders: DataFrame, lines: DataFrame) -> bool:
-        """Apply one batch; returns False if it was already committed."""
-        committed = self.table.committed_batches()
-        if batch in committed:
+    def apply(
+        self,
+        batch: str,
+        orders: DataFrame,
+        lines: DataFrame,
+        seen_orders: DataFrame,
+        seen_lines: DataFrame,
+    ) -> bool:
+        """Apply one batch; returns False if it was already committed.
+
+        ``orders``/``lines`` are the batch's change rows; ``seen_orders`` and
+        ``seen_lines`` all change rows received so far, the batch included.
+        """
+        if batch in self.table.committed_batches():
             return False
-        self._land("orders", orders, batch)
-        self._land("lines", lines, batch)
-        seen = [*committed, batch]
-        touched = (
-            orders.select("order_id").unionByName(lines.select("order_id")).distinct()
-        )
-        all_orders = self._landed("orders", seen).join(touched, "order_id", "left_semi")
-        all_lines = self._landed("lines", seen).join(touched, "order_id", "left_semi")
-        fresh = (
-            wh_mod.fact_sales_columns(
-                wh_mod.sale_lines(
-                    wh_mod.current_orders(all_orders),
-                    wh_mod.current_lines(all_lines),
-                    self.product_keys,
-                    None,
-                    rates=self.rates,
-                )
+        touched = orders.select("order_id").unionByName(lines.select("order_id")).distinct()
+        fresh = wh_mod.fact_sales_columns(
+            wh_mod.sale_lines(
+                wh_mod.current_orders(seen_orders.join(touched, "order_id", "left_semi")),
+                wh_mod.current_lines(seen_lines.join(touched, "order_id", "left_semi")),
+                self.product_keys,
+                None,
+                rates=self.rates,
+                last_rate_day=self.last_rate_day,
             )
-            .withColumn("order_month", month_start("order_date"))
-        )
-        fresh = stage(fresh, f"{self.root}/_fresh/{batch}-{uuid.uuid4().hex[:8]}")
+        ).withColumn("order_month", month_start("order_date"))
+        content = fresh.withColumn("__marker", F.lit(False))
         old = self.table.read()
-        if old is None:
-            return self.table.replace_partitions(fresh, batch, [], staged=True)
-        old_touched = old.join(touched, "order_id", "left_semi").select("order_month")
-        months = [
-            r[0]
-            for r in old_touched.unionByName(fresh.select("order_month")).distinct().collect()
-        ]
-        keep = old.filter(F.col("order_month").isin(months)).join(
-            touched, "order_id", "left_anti"
+        if old is not None:
+            # Touched months: those that held a touched order or will hold one.
+            old_touched = old.join(touched, "order_id", "left_semi")
+            months = (
+                old_touched.select("order_month")
+                .unionByName(fresh.select("order_month"))
+                .distinct()
+            )
+            keep = old.join(months, "order_month", "left_semi").join(
+                touched, "order_id", "left_anti"
+            )
+            # One marker row per touched month, so that a month the batch
+            # empties is still known to be touched.
+            markers = months.select(
+                *[
+                    F.lit(None).cast(fresh.schema[c].dataType).alias(c)
+                    for c in FACT_SALES_COLUMNS
+                ],
+                "order_month",
+                F.lit(True).alias("__marker"),
+            )
+            content = (
+                keep.select(*FACT_SALES_COLUMNS, "order_month")
+                .withColumn("__marker", F.lit(False))
+                .unionByName(content)
+                .unionByName(markers)
+            )
+        staged = stage(content, f"{self.root}/_staging/{batch}-{uuid.uuid4().hex[:8]}")
+        months = staged.groupBy("order_month").agg(F.min("__marker").alias("only_marker")).collect()
+        touched_months = [r.order_month for r in months]
+        present = [r.order_month for r in months if not r.only_marker]
+        rows = staged.filter(~F.col("__marker")).drop("__marker")
+        return self.table.replace_partitions(
+            rows, batch, touched_months, staged=True, present=present
         )
-        content = keep.select(*FACT_SALES_COLUMNS, "order_month").unionByName(fresh)
-        return self.table.replace_partitions(content, batch, months)
 
     def read(self) -> DataFrame:
         df = self.table.read()

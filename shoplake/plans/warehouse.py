@@ -99,8 +99,14 @@ def upsert_orders(shop_orders: DataFrame) -> DataFrame:
 
 
 def current_lines(order_lines: DataFrame) -> DataFrame:
-    """Latest version of each ``(order_id, line_no)``."""
-    return latest_per_key(order_lines, ["order_id", "line_no"], VERSION_ORDER)
+    """Latest version of each ``(order_id, line_no)``.
+
+    Lines are clustered by ``order_id`` alone: that distribution satisfies
+    the per-line window and is the one the join to orders needs, so the
+    lines are shuffled once instead of twice.
+    """
+    clustered = order_lines.repartition("order_id")
+    return latest_per_key(clustered, ["order_id", "line_no"], VERSION_ORDER)
 
 
 def product_categories(products: DataFrame) -> DataFrame:
@@ -121,6 +127,7 @@ def sale_lines(
     products: DataFrame,
     fx_rates: DataFrame,
     rates: DataFrame | None = None,
+    last_rate_day=None,
 ) -> DataFrame:
     """Valid current order lines with order attributes and amounts.
 
@@ -169,7 +176,9 @@ def sale_lines(
     )
     if rates is None:
         rates = daily_rates(fx_rates)
-    rated = attach_rate(with_amounts, rates, F.col("currency"), F.col("order_date"))
+    rated = attach_rate(
+        with_amounts, rates, F.col("currency"), F.col("order_date"), last_day=last_rate_day
+    )
     return rated.withColumn("net_vnd", F.col("net") * F.col("rate"))
 
 

@@ -54,21 +54,29 @@ def test_incremental_fact_equals_rebuild(spark, tiny):
         [_order(1, feb, "paid", 3, d2), _order(2, jan, " Cancelled", 4, d2)],
         # A late, older change of order 1 must not win.
         [_order(1, jan, "paid", 0, d1 - dt.timedelta(days=1))],
+        # A new order joins February, which holds an order this batch leaves alone.
+        [_order(3, feb, "paid", 8, d3)],
     ]
     lines_batches = [
         [_line(1, 1, 2, 1, d1), _line(2, 1, 1, 2, d1)],
         [_line(1, 1, 3, 5, d2), _line(1, 2, 1, 6, d2)],  # a corrected line and a new one
-        [_line(1, 2, 0, 7, d3)],  # line 2 corrected to qty 0: no longer a sale line
+        # Line 2 corrected to qty 0 is no longer a sale line.
+        [_line(1, 2, 0, 7, d3)],
+        [_line(3, 1, 1, 9, d3)],
     ]
     t = Tables(spark, tiny)
     products = spark.createDataFrame([(1,)], "product_id bigint")
     fact = IncrementalSalesFact(spark, _root(spark), products, t.fx_rates)
+    seen_o, seen_l = [], []
     for i, (ob, lb) in enumerate(zip(orders_batches, lines_batches)):
+        seen_o, seen_l = seen_o + ob, seen_l + lb
         o = spark.createDataFrame(ob, SHOP_ORDERS)
         l = spark.createDataFrame(lb, ORDER_LINES)
-        assert fact.apply(f"b{i}", o, l)
+        so = spark.createDataFrame(seen_o, SHOP_ORDERS)
+        sl = spark.createDataFrame(seen_l, ORDER_LINES)
+        assert fact.apply(f"b{i}", o, l, so, sl)
         if i == 1:
-            assert not fact.apply("b1", o, l)  # replay
+            assert not fact.apply("b1", o, l, so, sl)  # replay
     all_o = spark.createDataFrame([r for b in orders_batches for r in b], SHOP_ORDERS)
     all_l = spark.createDataFrame([r for b in lines_batches for r in b], ORDER_LINES)
     rebuilt = wh.fact_sales_columns(
@@ -76,10 +84,10 @@ def test_incremental_fact_equals_rebuild(spark, tiny):
     )
     got = fact.read()
     assert got.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(got).count() == 0
-    assert [(r.order_id, r.line_no, r.qty) for r in got.collect()] == [(1, 1, 3)]
+    assert sorted((r.order_id, r.line_no, r.qty) for r in got.collect()) == [(1, 1, 3), (3, 1, 1)]
     # A new handle on the same folder resumes after the last committed batch.
     again = IncrementalSalesFact(spark, fact.root, products, t.fx_rates)
-    assert again.table.committed_batches() == ["b0", "b1", "b2"]
+    assert again.table.committed_batches() == ["b0", "b1", "b2", "b3"]
 
 
 def test_order_merge_is_order_independent(spark, tiny):
