@@ -267,6 +267,65 @@ def shopper_history(shoppers: DataFrame, profile_updates: DataFrame) -> DataFram
     return v.withColumn("is_current", F.col("valid_to").isNull())
 
 
+HISTORY_BUCKETS = 64
+
+
+class ShopperHistoryTable:
+    """The type-2 shopper history stored in hash buckets of ``shopper_id``.
+
+    A batch of profile changes (late ones included) rebuilds the versions of
+    exactly the shoppers it names from their complete change list, and
+    replaces only the buckets holding them.  Batch ids go to the commit log,
+    so a repeated batch is a no-op.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        from shoplake.operators.partitioned import PartitionedTable
+
+        self.table = PartitionedTable(spark, root, "bucket")
+
+    @staticmethod
+    def _bucket():
+        return F.pmod(F.xxhash64("shopper_id"), F.lit(HISTORY_BUCKETS)).cast("int")
+
+    def apply(
+        self,
+        batch_id: str,
+        shoppers: DataFrame,
+        all_updates: DataFrame,
+        new_updates: DataFrame,
+    ) -> bool:
+        """``all_updates`` holds every profile change received so far,
+        ``new_updates`` included."""
+        affected = new_updates.select("shopper_id").distinct()
+        rebuilt = shopper_history(
+            shoppers.join(affected, "shopper_id", "left_semi"),
+            all_updates.join(affected, "shopper_id", "left_semi"),
+        ).withColumn("bucket", self._bucket())
+        buckets = [r[0] for r in affected.select(self._bucket()).distinct().collect()]
+        current = self.table.read()
+        if current is None:
+            content = rebuilt
+        else:
+            content = (
+                current.filter(F.col("bucket").isin(buckets))
+                .join(affected, "shopper_id", "left_anti")
+                .unionByName(rebuilt)
+            )
+        return self.table.replace_partitions(content, batch_id, buckets)
+
+    def read(self) -> DataFrame:
+        df = self.table.read()
+        if df is None:
+            raise RuntimeError("no change batch has been applied yet")
+        return df.drop("bucket")
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Overwrite a dimension table at ``path``."""
+    df.write.mode("overwrite").parquet(path)
+
+
 def build_dim_shopper_scd2(spark: SparkSession, base: str) -> DataFrame:
     """Type-2 shopper history with validity intervals."""
     t = Tables(spark, base)

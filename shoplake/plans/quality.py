@@ -11,7 +11,7 @@ from shoplake.operators.asof import attach_rate, daily_rates
 from shoplake.operators.ranking import global_rank
 from shoplake.operators.rules import apply_rules
 from shoplake.plans.clickstream import EVENT_TYPES
-from shoplake.plans.warehouse import Warehouse, current_lines, current_orders
+from shoplake.plans.warehouse import Warehouse, current_lines
 from shoplake.sources.raw import Tables
 
 ORDER_STATUSES = ["pending", "paid", "shipped", "delivered", "cancelled", "returned"]
@@ -414,7 +414,3 @@ def stratified_sample_report(orders: DataFrame, rate: float = SAMPLE_RATE, seed:
 def stratified_order_sample(spark: SparkSession, base: str) -> DataFrame:
     """Reproducible ~1% sample of current orders stratified by channel and month."""
     return stratified_sample_report(Warehouse(spark, base).current_orders)
-
-
-def orders_current(shop_orders: DataFrame) -> DataFrame:
-    return current_orders(shop_orders)
