@@ -234,37 +234,38 @@ def conversion_funnel_report(session_events: DataFrame, sessions: DataFrame) ->
     """Sessions reaching view, cart, checkout and purchase in order.
 
     Each step matches its earliest event strictly after the event matched for
-    the previous step.  The steps are found with whole-session window
-    aggregates that share one partitioning and sort.
+    the previous step.  Steps are found one after another with per-session
+    aggregations (partially aggregated, so a crawler session with a huge
+    number of events never sits whole in one task) joined back to the
+    events of the next step type.
     """
-    pos = _pos()
-    w = Window.partitionBy("visitor_id", "session_start")
+    keys = ["visitor_id", "session_start"]
     e = session_events.filter(F.col("event_type").isin(*FUNNEL_STEPS)).select(
-        "visitor_id", "session_start", "event_type", pos.alias("pos")
-    )
-    prev = None
-    for i, step in enumerate(FUNNEL_STEPS, start=1):
-        cond = F.col("event_type") == step
-        if prev is not None:
-            cond = cond & (F.col("pos") > F.col(prev))
-        e = e.withColumn(f"t{i}", F.min(F.when(cond, F.col("pos"))).over(w))
-        prev = f"t{i}"
-    steps = e.groupBy("visitor_id", "session_start").agg(
-        *[F.max(F.col(f"t{i}").isNotNull()).alias(f"r{i}") for i in range(1, 5)]
-    )
+        *keys, "event_type", _pos().alias("pos")
+    )
+    reached = e.filter(F.col("event_type") == FUNNEL_STEPS[0]).groupBy(*keys).agg(
+        F.min("pos").alias("t1")
+    )
+    steps = reached
+    for i, step in enumerate(FUNNEL_STEPS[1:], start=2):
+        nxt = (
+            e.filter(F.col("event_type") == step)
+            .join(reached, keys)
+            .filter(F.col("pos") > F.col(f"t{i - 1}"))
+            .groupBy(*keys)
+            .agg(F.min("pos").alias(f"t{i}"))
+        )
+        steps = steps.join(nxt, keys, "left")
+        reached = nxt
     s = sessions.select(
-        "visitor_id",
-        "session_start",
+        *keys,
         local_date("session_start").alias("session_date"),
         F.coalesce("device", F.lit("unknown")).alias("device"),
-    ).join(steps, ["visitor_id", "session_start"], "left")
+    ).join(steps, keys, "left")
     names = ["reached_view", "reached_cart", "reached_checkout", "reached_purchase"]
     return s.groupBy("session_date", "device").agg(
         F.count(F.lit(1)).alias("sessions"),
-        *[
-            F.count(F.when(F.col(f"r{i}"), 1)).alias(n)
-            for i, n in enumerate(names, start=1)
-        ],
+        *[F.count(f"t{i}").alias(n) for i, n in enumerate(names, start=1)],
     )
 
 
