@@ -25,8 +25,10 @@ def assign_sessions(
     gap_minutes: int = 30,
     bucket_minutes: int = 24 * 60,
     start_col: str = "session_start",
+    first_col: str = "is_session_start",
 ) -> DataFrame:
-    """Add ``start_col``: the start time of the event's session.
+    """Add ``start_col``, the start time of the event's session, and
+    ``first_col``, true on the event that opens its session.
 
     Events of one ``key`` are ordered by ``(ts, tiebreak)``.  A session starts
     at the first event and at every event more than ``gap_minutes`` after the
@@ -81,7 +83,9 @@ def assign_sessions(
         ),
     )
     start_us = F.coalesce(F.col("__run"), F.col("__carried"))
-    return joined.withColumn(start_col, F.timestamp_micros(start_us)).drop(
+    return joined.withColumn(start_col, F.timestamp_micros(start_us)).withColumn(
+        first_col, F.coalesce(is_start, F.lit(False))
+    ).drop(
         "__us", "__bucket", "__prev", "__istart", "__first_start", "__carried",
         "__start_us", "__run",
     )

@@ -31,6 +31,7 @@ from shoplake.operators.sessions import (
     previous_in_key,
 )
 from shoplake.operators.sketches import hll_estimate, hll_merge, hll_sketch
+from shoplake.session import materialize
 from shoplake.sources.raw import Tables
 
 # The seven event types the shop's tracker emits.
@@ -169,12 +170,23 @@ def summarize_sessions(session_events: DataFrame) -> DataFrame:
 
 
 class Clicks:
-    """Lazily built clickstream tables over one drop of raw feeds."""
+    """Clickstream tables over one drop of raw feeds, as lazy plans.
 
-    def __init__(self, spark: SparkSession, base: str):
+    Reports that scan the sessionized events in several branches write a
+    narrow projection of them once (``materialize``) instead of repeating
+    deduplication and sessionization per branch.  With ``materialize=True``
+    the whole sessionized event table is written once per handle, which
+    pays off when one handle feeds many reports.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, materialize: bool = False):
         self.spark = spark
         self.base = base
         self.raw = Tables(spark, base)
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame, purpose: str) -> DataFrame:
+        return materialize(df, purpose) if self.materialize else df
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -186,7 +198,9 @@ class Clicks:
 
     @cached_property
     def session_events(self) -> DataFrame:
-        return assign_sessions(self.events, gap_minutes=SESSION_GAP_MINUTES)
+        return self._keep(
+            assign_sessions(self.events, gap_minutes=SESSION_GAP_MINUTES), "session-events"
+        )
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -230,19 +244,24 @@ def sessionize_web_events(spark: SparkSession, base: str) -> DataFrame:
 FUNNEL_STEPS = ["product_view", "add_to_cart", "begin_checkout", "purchase"]
 
 
-def conversion_funnel_report(session_events: DataFrame, sessions: DataFrame) -> DataFrame:
+def conversion_funnel_report(session_events: DataFrame) -> DataFrame:
     """Sessions reaching view, cart, checkout and purchase in order.
 
     Each step matches its earliest event strictly after the event matched for
-    the previous step.  Steps are found one after another with per-session
-    aggregations (partially aggregated, so a crawler session with a huge
-    number of events never sits whole in one task) joined back to the
-    events of the next step type.
+    the previous step.  A narrow table of each session's opening event and
+    its step events is written once; the steps are then found one after
+    another with per-session aggregations (partially aggregated, so a
+    crawler session with a huge number of events never sits whole in one
+    task) joined to the events of the next step type.
     """
     keys = ["visitor_id", "session_start"]
-    e = session_events.filter(F.col("event_type").isin(*FUNNEL_STEPS)).select(
-        *keys, "event_type", _pos().alias("pos")
+    narrow = materialize(
+        session_events.filter(
+            F.col("is_session_start") | F.col("event_type").isin(*FUNNEL_STEPS)
+        ).select(*keys, "event_type", "device", "is_session_start", _pos().alias("pos")),
+        "funnel-events",
     )
+    e = narrow.filter(F.col("event_type").isin(*FUNNEL_STEPS))
     reached = e.filter(F.col("event_type") == FUNNEL_STEPS[0]).groupBy(*keys).agg(
         F.min("pos").alias("t1")
     )
@@ -257,7 +276,7 @@ def conversion_funnel_report(session_events: DataFrame, sessions: DataFrame) ->
         )
         steps = steps.join(nxt, keys, "left")
         reached = nxt
-    s = sessions.select(
+    s = narrow.filter(F.col("is_session_start")).select(
         *keys,
         local_date("session_start").alias("session_date"),
         F.coalesce("device", F.lit("unknown")).alias("device"),
@@ -271,8 +290,7 @@ def conversion_funnel_report(session_events: DataFrame, sessions: DataFrame) ->
 
 def conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Sessions reaching view, cart, checkout, purchase per local day and device."""
-    c = Clicks(spark, base)
-    return conversion_funnel_report(c.session_events, c.sessions)
+    return conversion_funnel_report(Clicks(spark, base).session_events)
 
 
 LOOKBACK_MICROS = 7 * MICROS_PER_DAY
@@ -401,6 +419,13 @@ def linear_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
 def top_search_terms_report(session_events: DataFrame, n: int = 20) -> DataFrame:
     """Top normalized search terms per month with visitors and conversions."""
     pos = _pos()
+    session_events = materialize(
+        session_events.filter(F.col("event_type").isin("purchase", "search")).select(
+            "visitor_id", "session_start", "event_type", "event_ts", "event_id",
+            "search_query", "event_date",
+        ),
+        "search-events",
+    )
     last_purchase = (
         session_events.filter(F.col("event_type") == "purchase")
         .groupBy("visitor_id", "session_start")
@@ -517,13 +542,16 @@ def landing_page_bounce(spark: SparkSession, base: str) -> DataFrame:
 
 def page_transitions_report(session_events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Moves between event types within sessions, with entries and exits."""
-    e = session_events.select(
-        "visitor_id",
-        "event_ts",
-        "event_id",
-        "event_type",
-        "session_start",
-        F.struct("event_type", "session_start").alias("state"),
+    e = materialize(
+        session_events.select(
+            "visitor_id",
+            "event_ts",
+            "event_id",
+            "event_type",
+            "session_start",
+            F.struct("event_type", "session_start").alias("state"),
+        ),
+        "transition-events",
     )
     with_prev = previous_in_key(
         e, "visitor_id", "event_ts", "event_id", "state", "prev"
@@ -533,7 +561,7 @@ def page_transitions_report(session_events: DataFrame, sessions: DataFrame) -> D
         F.when(same, F.col("prev.event_type")).otherwise(F.lit("entry")).alias("from_type"),
         F.col("event_type").alias("to_type"),
     )
-    last_type = session_events.groupBy("visitor_id", "session_start").agg(
+    last_type = e.groupBy("visitor_id", "session_start").agg(
         F.max_by("event_type", _pos()).alias("from_type")
     )
     exits = last_type.select("from_type", F.lit("exit").alias("to_type"))

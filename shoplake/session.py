@@ -8,6 +8,7 @@ themselves before calling the library.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if it is unset: a job that must cut lineage or stage files cannot
-    pick a safe location by itself on a cluster.
+    On a cluster the setting is required: a job that must cut lineage or
+    stage files cannot pick a shared location by itself.  A local-mode
+    session (one machine, no executors elsewhere) without the setting gets
+    a fresh folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder"
+            )
+        root = tempfile.mkdtemp(prefix="shoplake-checkpoint-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -64,3 +70,10 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared checkpoint area and
+    read it back, so several branches of a job scan it instead of each
+    recomputing its lineage."""
+    return stage(df, run_folder(df.sparkSession, purpose))
