@@ -86,7 +86,10 @@ def attach_rate(
     keyed = (
         facts.withColumn("__cur", currency)
         .withColumn("__on", on_date)
-        .withColumn("__day", F.least(F.col("__on"), last_day))
+        .withColumn(
+            "__day",
+            F.when(F.col("__on").isNotNull(), F.least(F.col("__on"), last_day)),
+        )
     )
     r = F.broadcast(
         rates.select(

@@ -589,7 +589,11 @@ BOT_RATE_PER_MINUTE = 30
 
 def bot_visitors_report(events: DataFrame) -> DataFrame:
     """Visitors with more than 30 events in a clock minute or a bot user agent."""
-    ua = F.get_json_object(F.col("props"), "$.ua")
+    # Only properties that parse as a JSON object declare an agent.
+    ua = F.when(
+        F.json_object_keys(F.col("props")).isNotNull(),
+        F.get_json_object(F.col("props"), "$.ua"),
+    )
     minute = F.floor(F.unix_micros("event_ts") / F.lit(MICROS_PER_MINUTE))
     per_minute = events.groupBy("visitor_id", minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("n"),
