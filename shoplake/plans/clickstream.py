@@ -650,7 +650,9 @@ def event_arrival_lag_report(raw_events: DataFrame) -> DataFrame:
         F.col("event_ts").isNotNull() & F.col("received_ts").isNotNull()
     ).distinct()
     lag = (F.unix_micros("received_ts") - F.unix_micros("event_ts")) / F.lit(1e6)
-    lags = rows.select(local_date("event_ts").alias("event_date"), lag.alias("lag_s"))
+    lags = materialize(
+        rows.select(local_date("event_ts").alias("event_date"), lag.alias("lag_s")), "arrival-lags"
+    )
     stats = lags.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("lag_s") > 3600, 1)).alias("late_rows"),

@@ -14,6 +14,7 @@ from shoplake.functions.timeparts import local_date, month_start
 from shoplake.operators.ranking import discrete_percentiles
 from shoplake.operators.sessions import previous_in_key
 from shoplake.plans.warehouse import Warehouse
+from shoplake.session import materialize
 
 REVENUE = "decimal(38,4)"
 
@@ -71,6 +72,9 @@ def rfm_report(value: DataFrame) -> DataFrame:
     counts the cuts a value strictly exceeds, so equal values always get equal
     scores.  The cut table has exactly one row and is broadcast.
     """
+    # The value table feeds three percentile jobs and the scoring: write its
+    # narrow projection once instead of recomputing the sales fact four times.
+    value = materialize(value.select("shopper_id", "recency_days", "orders", "revenue"), "rfm-input")
     cuts = None
     for measure in ("recency_days", "orders", "revenue"):
         c = discrete_percentiles(
@@ -240,6 +244,7 @@ def repeat_interval_report(sales_with_product: DataFrame) -> DataFrame:
         "category",
         F.datediff(local_date("order_ts"), local_date("prev_ts")).alias("gap_days"),
     )
+    gaps = materialize(gaps, "repeat-gaps")
     stats = gaps.groupBy("category").agg(
         F.count(F.lit(1)).alias("gaps"),
         F.avg("gap_days").alias("mean_gap_days"),

@@ -29,6 +29,7 @@ from shoplake.operators.ranking import (
 )
 from shoplake.operators.sketches import hll_estimate, hll_merge, hll_sketch
 from shoplake.plans.warehouse import Warehouse, area_of
+from shoplake.session import materialize
 
 REVENUE = "decimal(38,4)"
 
@@ -305,9 +306,12 @@ def abc_classes_report(sales: DataFrame, a_cut: float = 0.80, b_cut: float = 0.9
     decimals, so a share of exactly 0.80 is B.  The global ranking runs over
     range slices with offsets rather than in one task.
     """
-    per_product = sales.groupBy("product_id").agg(
-        F.sum("net_vnd").cast(REVENUE).alias("revenue")
-    ).withColumn("revenue", F.coalesce("revenue", F.lit(0).cast(REVENUE)))
+    per_product = materialize(
+        sales.groupBy("product_id")
+        .agg(F.sum("net_vnd").cast(REVENUE).alias("revenue"))
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast(REVENUE))),
+        "product-revenue",
+    )
     total = per_product.agg(F.sum("revenue")).scalar()
     ranked = global_rank(
         per_product,
@@ -485,10 +489,13 @@ def _orders_with_sales(fact_orders: DataFrame) -> DataFrame:
 
 def order_value_percentiles_report(fact_orders: DataFrame) -> DataFrame:
     """Mean and exact discrete p50/p90/p99 of order value per channel and year."""
-    orders = _orders_with_sales(fact_orders).select(
-        F.coalesce("channel", F.lit("unknown")).alias("channel"),
-        F.year("order_date").cast("int").alias("year"),
-        "net_vnd",
+    orders = materialize(
+        _orders_with_sales(fact_orders).select(
+            F.coalesce("channel", F.lit("unknown")).alias("channel"),
+            F.year("order_date").cast("int").alias("year"),
+            "net_vnd",
+        ),
+        "order-values",
     )
     stats = orders.groupBy("channel", "year").agg(
         F.count(F.lit(1)).alias("orders"),
