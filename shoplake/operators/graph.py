@@ -3,10 +3,9 @@
 Min-label propagation alternated with pointer jumping: every round each node
 takes the smallest label among itself and its neighbours, then jumps to its
 label's label.  Labels only decrease, so the loop ends when a round changes
-nothing; pointer jumping makes long chains converge in a logarithmic number
-of rounds.  Each round's labels are checkpointed to the shared checkpoint
-folder, which keeps the plan small and lets a lost executor recompute only
-the current round.
+nothing; pointer jumping shortens long chains.  Each round's labels are written
+to the shared checkpoint folder, which keeps the plan small and lets a lost
+executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -16,9 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.session import checkpoint_root
-
-MAX_ROUNDS = 100
+from shoplake.session import materialize
 
 
 def star_edges(members: DataFrame, group_cols: Sequence[str], node: str) -> DataFrame:
@@ -36,47 +33,39 @@ def star_edges(members: DataFrame, group_cols: Sequence[str], node: str) -> Data
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (smallest node id of its component).
 
-    Only nodes that appear in an edge are returned.
+    Only nodes that appear in an edge are returned.  Runs until a round
+    changes no label.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = (
+    both = materialize(
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "edges",
     )
-    labels = (
-        both.groupBy(F.col("src").alias("node"))
-        .agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-        .checkpoint()
+    labels = materialize(
+        both.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label")),
+        "labels",
     )
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         # Propagate: a node takes the smallest label of its neighbours.
         nb = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("nb_label"))
-        prop = labels.join(nb, "node", "left").select(
-            "node", F.least("label", F.coalesce("nb_label", "label")).alias("label")
+        prop = labels.join(nb, "node").select(
+            "node", F.col("label").alias("old"), F.least("label", "nb_label").alias("label")
         )
         # Jump: a node takes its label's label.
-        parent = prop.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = prop.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        new_labels = jumped.checkpoint()
-        changed = (
-            new_labels.join(
-                labels.withColumnRenamed("label", "old"), "node"
-            )
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        labels = materialize(
+            prop.join(parent, "label", "left").select(
+                "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
+            ),
+            "labels",
         )
-        labels = new_labels
-        if changed == 0:
-            break
+        changed = not labels.filter(F.col("label") != F.col("old")).isEmpty()
+        labels = labels.select("node", "label")
     return labels.select("node", F.col("label").alias("component"))
