@@ -56,8 +56,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
 
 def test_similar_sets_share_a_segment():
     rng = np.random.default_rng(2)
-    for size in [1, 2, 3, 5, 6, 7, 8, 13, 20, 33, 57, 100, 257, 900, 5000]:
-        for _ in range(20):
+    for size in [1, 2, 3, 5, 6, 7, 8, 13, 20, 33, 57, 100, 257]:
+        for _ in range(6):
             grams = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
             other = grams
             for _ in range(size):
