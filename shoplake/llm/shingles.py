@@ -52,15 +52,21 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, bounds)
 
 
+def rolled_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
+    """The hash of each sequence of ``words`` neighbouring word hashes."""
+    factors = _powers_of(_STEP, words + 1)
+    rolled = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
+    for i in range(words):
+        rolled += hashes[i : i + len(rolled)] * factors[i + 1]
+    return mixed(rolled)
+
+
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its sequences of ``words``
     words.  A shorter text counts as one sequence; one without words has none."""
     hashes, bounds = word_hashes(texts)
     factors = _powers_of(_STEP, words + 1)
-    rolled = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
-    for i in range(words):
-        rolled += hashes[i : i + len(rolled)] * factors[i + 1]
-    rolled = mixed(rolled)
+    rolled = rolled_hashes(hashes, words)
     found = []
     for start, end in zip(bounds[:-1], bounds[1:]):
         if end - start >= words:
