@@ -38,15 +38,17 @@ def suffix_starts(stems: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(len(views)) + views.argmin(axis=1))
 
 
-def matches(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For suffixes that begin alike, the words that each shares before and after
-    its start with a neighbour, for the neighbour with the longest match.
+def matches(group: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that each suffix shares before and after its start with a
+    neighbour of its ``group``, for the neighbour with the longest match.
 
     Rows hold the hashes of the words nearest to the start first; 0: none."""
     left, right = np.zeros(len(after), dtype=np.int64), np.zeros(len(after), dtype=np.int64)
     for first, second in ((after, before), (before, after)):
-        order = np.lexsort(np.concatenate([second.T[::-1], first.T[::-1]]))
-        one, other = order[:-1], order[1:]
+        keys = np.ascontiguousarray(np.concatenate([group.reshape(-1, 1).view(np.uint32), first, second], axis=1))
+        order = np.argsort(keys.view(f"S{4 * keys.shape[1]}").ravel(), kind="stable")
+        together = group[order[:-1]] == group[order[1:]]
+        one, other = order[:-1][together], order[1:][together]
         common = []
         for side in (before, after):
             differ = (side[one] != side[other]) | (side[one] == 0)
@@ -146,19 +148,16 @@ def repeated_passages(df: DataFrame, least: int = 50, key: str = "doc_id", text:
         with_words, "doc long, copy long, at long, stem long, n long, later boolean, before binary, after binary")
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        spans = []
-        for _, group in rows.groupby(["stem", "salt"]):
-            group = group.drop_duplicates(["doc", "copy", "at"])
-            sides = [np.frombuffer(b"".join(group[c]), dtype=np.uint32).reshape(len(group), -1) for c in ("before", "after")]
-            left, right = matches(*sides)
-            long = left + right >= least
-            at = group["at"].to_numpy()
-            spans.append(group[["doc", "copy", "later"]].assign(start=at - left, end=at + right)[long])
-        return pd.concat(spans)
+        rows = rows.drop_duplicates(["stem", "doc", "copy", "at"])
+        sides = [np.frombuffer(b"".join(rows[c]), dtype=np.uint32).reshape(len(rows), -1) for c in ("before", "after")]
+        left, right = matches(rows.group.to_numpy(), *sides)
+        at = rows["at"].to_numpy()
+        return rows[["doc", "copy", "later"]].assign(start=at - left, end=at + right)[left + right >= least]
 
     salt = F.pmod(F.xxhash64("doc", "at"), F.ceil(F.col("n") / TOGETHER))
-    task = F.pmod(F.xxhash64("stem", "salt"), F.lit(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    spans = suffixes.withColumn("salt", salt).withColumn("task", task).groupBy("task").applyInPandas(
+    suffixes = suffixes.withColumn("group", F.xxhash64("stem", salt))
+    task = F.pmod("group", F.lit(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    spans = suffixes.withColumn("task", task).groupBy("task").applyInPandas(
         compared, "doc long, copy long, later boolean, start long, end long")
     union = F.udf(lambda found: merged([(s["start"], s["end"]) for s in found]), "array<struct<start:long,end:long>>")
     span = F.struct("start", "end")
