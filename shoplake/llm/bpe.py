@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -199,15 +200,18 @@ def read_definition(path: str | None = None) -> str:
         return f.read()
 
 
-def encode(df: DataFrame, definition: str, text: str = "text", to: str = "token_ids") -> DataFrame:
-    """``df`` with the token ids of the column ``text``; none for a null text."""
+def encode(
+    df: DataFrame, definition: str, text: str = "text", to: str = "token_ids", clean: Callable[[str], str] = str
+) -> DataFrame:
+    """``df`` with the token ids of what ``clean`` makes of the column ``text``;
+    none for a null text."""
     shared = df.sparkSession.sparkContext.broadcast(definition)  # a few MB: one vocabulary
 
     def make():
         bpe = vocabulary(shared.value)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            found = [bpe.encode(t or "") for t in texts.to_pylist()]
+            found = [bpe.encode(clean(t or "")) for t in texts.to_pylist()]
             offsets = np.zeros(len(found) + 1, dtype=np.int32)
             np.cumsum([len(x) for x in found], out=offsets[1:])
             values = np.concatenate(found) if found else np.zeros(0, dtype=np.int32)

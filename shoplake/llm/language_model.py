@@ -74,7 +74,7 @@ class AttentionModel:
         context = weights @ values
         logits = context @ self.out
         logits += self.direct[ids[:, HALF:]]
-        logits -= logits.max(axis=2, keepdims=True)
+        np.clip(logits, None, 60, out=logits)
         logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
         return weights, context, logits
 
@@ -292,7 +292,8 @@ def word_scores(docs: DataFrame) -> DataFrame:
     tasks = 1 + n_words // WORDS_PER_TASK
 
     def refer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The frequent words of each text as sums (task -1), the others by task."""
+        """Word count and sums over the frequent words of each text (task -1),
+        and the other words by task."""
         for part, words, bounds in hashed(batches):
             rows, own = part.column("row").to_numpy(zero_copy_only=False), owner(bounds)
             at, there = is_frequent(words)
@@ -306,13 +307,13 @@ def word_scores(docs: DataFrame) -> DataFrame:
             words, own = np.split(words[order], cuts), np.split(own[order], cuts)
             refs = [(rows[o] , trains[o]) for o in own]
             yield pa.RecordBatch.from_arrays([
-                pa.array([-1, *range(tasks)]), packed([known, *words]), packed([logs, *(r for r, _ in refs)]),
+                pa.array([-1, *range(tasks)]), packed([np.append(known, np.diff(bounds).astype(float)), *words]), packed([logs, *(r for r, _ in refs)]),
                 packed([rows, *(t for _, t in refs)]),
             ], names=["task", "words", "rows", "trains"])
 
     blocks = docs.select("row", "trains", "text").mapInArrow(refer, "task long, words binary, rows binary, trains binary")
     blocks = materialize(blocks, "words")
-    columns = "row long, known double, logs double"
+    columns = "row long, known double, logs double, words double, copies long"
 
     def look_up(group: pd.DataFrame) -> pd.DataFrame:
         words = np.frombuffer(b"".join(group["words"]), dtype=np.uint64)
@@ -323,33 +324,33 @@ def word_scores(docs: DataFrame) -> DataFrame:
         own, row_at = np.unique(rows, return_inverse=True)
         return pd.DataFrame({
             "row": np.append(own, -1), "known": np.append(np.bincount(row_at, weights=n[at] > 0), (n > 0).sum()),
-            "logs": np.append(np.bincount(row_at, weights=np.log10(n[at] + 0.1)), np.inf)})
+            "logs": np.append(np.bincount(row_at, weights=np.log10(n[at] + 0.1)), np.inf), "words": 0.0, "copies": 0})
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for known, logs, rows in zip(batch["words"], batch["rows"], batch["trains"]):
-                yield pd.DataFrame({"row": np.frombuffer(rows, np.int64), "known": np.frombuffer(known), "logs": np.frombuffer(logs)})
+                known, sizes = np.split(np.frombuffer(known), 2)
+                yield pd.DataFrame({
+                    "row": np.frombuffer(rows, np.int64), "known": known, "logs": np.frombuffer(logs), "words": sizes, "copies": 1})
 
     others = materialize(blocks.where("task >= 0").groupBy("task").applyInPandas(look_up, columns), "sums")
     is_count = F.col("logs") == float("inf")  # the row that has a task's distinct training words
     distinct = int(others.where(is_count).agg(F.sum("known")).first()[0] or 0) + int((counts > 0).sum()) + (n_texts > 0)
     total = n_words + n_texts
     sums = others.where(~is_count).unionByName(blocks.where("task < 0").mapInPandas(unpack, columns))
-    sums = sums.groupBy("row").agg(F.sum("known").alias("known"), F.sum("logs").alias("logs"))
-    sizes = docs.groupBy("row").agg(F.count("*").alias("copies"), F.first(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).alias("words"))
-    n_tokens = F.col("words").cast("long") + 1
+    sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "logs", "words", "copies")])
+    n_tokens = F.round(F.col("words") / F.col("copies")).cast("long") + 1
     end_log = float(np.log10(n_texts + 0.1))
-    return sizes.join(sums, "row").select(
+    return sums.select(
         "row", n_tokens.alias("n_tokens"),
         (F.round(F.col("known") / F.col("copies")) + int(n_texts > 0)).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") / F.col("copies") + end_log - n_tokens * float(np.log10(total + 0.1 * (distinct + 1)))).alias("base_score"))
 
 
-def plain_words(text: str):
+def plain_words(text: str) -> str:
     """The words of a text, A-Z as a-z, with single spaces between them."""
-    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.btrim(F.regexp_replace(lower, r"[\x20\x09-\x0D]+", " "))
+    return b" ".join(text.encode().lower().split()).decode()  # bytes: ASCII letters and white space only
 
 
 def score_documents(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
@@ -358,10 +359,10 @@ def score_documents(spark: SparkSession, base: str, tokenizer: str | None = None
     ``held_out``, took no part in training."""
     definition = bpe.read_definition(tokenizer)
     vocabulary = bpe.vocabulary(definition)
-    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", plain_words("text").alias("text"))
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("held_out", in_fold("doc_id", 10, 0))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text")).withColumn("trains", ~F.col("held_out"))
-    tokens = materialize(bpe.encode(docs, definition).drop("text"), "tokens")
+    tokens = materialize(bpe.encode(docs, definition, clean=plain_words).drop("text"), "tokens")
     end = max(vocabulary.added.values(), default=0)
     model = train(tokens.where("trains"), len(vocabulary.offsets) - 1, end)
     scored = text_scores(tokens, model).select("row", "doc_id", "held_out", "score")
