@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import materialize
+
 _PID = "__slice"
 _LOCAL = "__local_rank"
 _LOCAL_SUM = "__local_sum"
@@ -41,8 +43,13 @@ def global_rank(
     group (exact for decimals).
     """
     groups = [F.col(c) for c in group_cols]
-    ranged = df.repartitionByRange(_slices(df), *groups, *order_cols).withColumn(
-        _PID, F.spark_partition_id()
+    # Both uses of the slices below must see the same ones.  Spark could plan an
+    # exchange for each, with its own bounds, so the slices are written once.
+    ranged = materialize(
+        df.repartitionByRange(_slices(df), *groups, *order_cols).withColumn(
+            _PID, F.spark_partition_id()
+        ),
+        "slices",
     )
     w = Window.partitionBy(_PID, *groups).orderBy(*order_cols)
     local = ranged.withColumn(_LOCAL, F.row_number().over(w))

@@ -574,7 +574,6 @@ def price_check_report(sale_lines: DataFrame, history: DataFrame) -> DataFrame:
     exact = F.try_divide(F.col("unit_price"), F.col("effective_price"))
     flag = (
         F.when(F.col("effective_price").isNull(), "no_price")
-        .when(F.col("effective_price") == 0, "no_price")
         .when(exact < F.lit(0.9), "below")
         .when(exact > F.lit(1.1), "above")
         .otherwise("ok")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import normalize_term
+from shoplake.functions.text import nfc, trim_ws
 from shoplake.functions.timeparts import (
     iso_weekday,
     local_date,
@@ -297,12 +297,12 @@ def top_products_per_category(spark: SparkSession, base: str) -> DataFrame:
     return top_products_report(Warehouse(spark, base).sales_with_product)
 
 
-def abc_classes_report(sales: DataFrame, a_cut: float = 0.80, b_cut: float = 0.95) -> DataFrame:
+def abc_classes_report(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """ABC classes from each product's place in cumulative revenue share.
 
     Products are ranked by revenue (descending, ties by id).  The share held
     by products ranked strictly earlier decides the class: A below
-    ``a_cut``, B below ``b_cut``, else C.  The comparison is exact in
+    ``a_percent``, B below ``b_percent``, else C.  The comparison is exact in
     decimals, so a share of exactly 0.80 is B.  The global ranking runs over
     range slices with offsets rather than in one task.
     """
@@ -323,8 +323,8 @@ def abc_classes_report(sales: DataFrame, a_cut: float = 0.80, b_cut: float = 0.9
     )
     before = F.col("before")
     cls = (
-        F.when(before < total * F.lit(a_cut), "A")
-        .when(before < total * F.lit(b_cut), "B")
+        F.when(before * 100 < total * a_percent, "A")
+        .when(before * 100 < total * b_percent, "B")
         .otherwise("C")
     )
     return ranked.select(
@@ -343,16 +343,15 @@ def abc_product_classes(spark: SparkSession, base: str) -> DataFrame:
 
 def brand_share_report(sales_with_product: DataFrame) -> DataFrame:
     """Each brand's share of its category's monthly revenue, and its rank."""
-    brand = F.coalesce(normalize_term("brand"), F.lit("unknown"))
+    # Sum by the brand as written first: Python then normalizes few rows.
+    as_written = sales_with_product.groupBy(
+        "category", month_start("order_date").alias("order_month"), F.col("brand").alias("written")
+    ).agg(F.sum("net_vnd").cast(REVENUE).alias("revenue"))
+    brand = F.coalesce(nfc(F.lower(trim_ws("written"))), F.lit("unknown"))
     per_brand = (
-        sales_with_product.select(
-            "category",
-            month_start("order_date").alias("order_month"),
-            brand.alias("brand"),
-            "net_vnd",
-        )
+        as_written.select("category", "order_month", brand.alias("brand"), "revenue")
         .groupBy("category", "order_month", "brand")
-        .agg(F.sum("net_vnd").cast(REVENUE).alias("revenue"))
+        .agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
     )
     wc = Window.partitionBy("category", "order_month")
     wr = wc.orderBy(F.col("revenue").desc_nulls_last(), F.col("brand").asc())

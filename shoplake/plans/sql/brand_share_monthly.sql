@@ -1,7 +1,7 @@
 -- Brand share of its category's monthly revenue, with rank.
 WITH b AS (
     SELECT trim(split_part(p.category_path, ' > ', 1)) AS category, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,
-           coalesce(nullif(nfc_normalize(lower(regexp_replace(regexp_replace(p.brand, '\s+', ' ', 'g'), '^\s+|\s+$', '', 'g'))), ''), 'unknown') AS brand,
+           coalesce(nfc_normalize(lower(regexp_replace(p.brand, '^\s+|\s+$', '', 'g'))), 'unknown') AS brand,
            f.net_vnd
     FROM fact_sales f LEFT JOIN products p ON p.product_id = f.product_id
 ),

@@ -13,7 +13,7 @@ j AS (
 )
 SELECT *, CASE WHEN catalog_price IS NULL OR catalog_price = 0 THEN NULL
                ELSE CAST(unit_price AS DOUBLE) / CAST(catalog_price AS DOUBLE) END AS ratio,
-       CASE WHEN catalog_price IS NULL OR catalog_price = 0 THEN 'no_price'
+       CASE WHEN catalog_price IS NULL THEN 'no_price'
             WHEN unit_price < 0.9 * catalog_price THEN 'below'
             WHEN unit_price > 1.1 * catalog_price THEN 'above' ELSE 'ok' END AS flag
 FROM j

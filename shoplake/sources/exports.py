@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shoplake.session import materialize
 from shoplake.sources.schemas import SHOP_ORDERS
 
 CORRUPT = "corrupt_record"
@@ -72,7 +73,11 @@ def read_order_exports(spark: SparkSession, csv_path: str, json_path: str) -> Da
 
 
 def split_exports(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed rows, quarantined raw lines) of an export read."""
+    """(parsed rows, quarantined raw lines) of an export read.
+
+    The rows are written once first: Spark can't select the malformed lines of
+    text files alone, and each part would parse the files again."""
+    rows = materialize(rows, "export")
     bad = F.col(CORRUPT).isNotNull()
     return rows.filter(~bad).drop(CORRUPT), rows.filter(bad).select("source_format", CORRUPT)
 
