@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 #: Bytes of text that one call of a batch function gets, unless a single row
 #: has more.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def parts(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,8 @@ from tokenizers import pre_tokenizers
 from shoplake.llm.batches import add_columns
 
 #: Words, and pairs of tokens, that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PAIRS = 100_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -114,7 +115,7 @@ class ByteBpe:
                 before, a = a, self.halves[a][1]
             else:  # of equal merges the left one comes first
                 before, b = b + 1, self.halves[b][0]
-        if len(self.compatible_pairs) >= REMEMBERED:
+        if len(self.compatible_pairs) >= REMEMBERED_PAIRS:
             self.compatible_pairs.clear()
         self.compatible_pairs[left, right] = answer
         return answer
@@ -179,7 +180,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes | None:
         if not word or word[0].isspace():
             return None
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         ids = self.bpe.encode_exactly(" " + word)
         if len(word) < 64:
