@@ -8,7 +8,6 @@ themselves before calling the library.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +18,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required: a job that must cut lineage or
-    stage files cannot pick a shared location by itself.  A local-mode
-    session (one machine, no executors elsewhere) without the setting gets
-    a fresh folder of its own.
+    Without the setting it is a folder under ``spark.sql.warehouse.dir``, which
+    every session has and all executors share.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at a shared folder"
-            )
-        root = tempfile.mkdtemp(prefix="shoplake-checkpoint-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
