@@ -12,18 +12,21 @@ For comparison, ``word_scores`` has the probability by smoothed word counts.
 
 from __future__ import annotations
 
+import os
+from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField
 
-from shoplake.llm import bpe
 from shoplake.llm.batches import add_columns, parts
 from shoplake.llm.language_id import in_fold
 from shoplake.llm.shingles import word_hashes
@@ -42,6 +45,8 @@ TRAINING_WINDOWS = 40_000
 #: Words that are counted without a shuffle, and words that one task counts.
 FREQUENT = 4096
 WORDS_PER_TASK = 1 << 20
+#: The pieces of a text that subwords never cross.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @dataclass
@@ -64,31 +69,38 @@ class AttentionModel:
     def attend(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """Attention, its sum and the log probabilities of all classes for the
         second half of each window (windows x 2 HALF ids)."""
+        weights, context, logits = self.weigh(ids)
+        return weights, context, logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
+
+    def weigh(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The same, but probabilities still have to be divided by their sum."""
         asks, keys, values = self.query[ids[:, HALF:]], self.key[ids], self.value[ids]
         scores = asks @ keys.transpose(0, 2, 1)
         scores += self.place
-        scores += np.where(ids == KNOWN, np.float32(-1e9), np.float32(0))[:, None, :]
-        np.clip(scores, None, 60, out=scores)
+        absent = ids == KNOWN
+        if absent.any():
+            scores += np.where(absent, np.float32(-1e9), np.float32(0))[:, None, :]
+        np.minimum(scores, np.float32(60), out=scores)
         weights = np.exp(scores, out=scores)
         weights /= weights.sum(axis=2, keepdims=True) + np.float32(1e-30)
         context = weights @ values
-        logits = context @ self.out
+        logits = (context.reshape(-1, WIDTH) @ self.out).reshape(*context.shape[:2], CLASSES)
         logits += self.direct[ids[:, HALF:]]
-        np.clip(logits, None, 60, out=logits)
-        logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
+        np.minimum(logits, np.float32(60), out=logits)
         return weights, context, logits
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text, given as subword ids."""
         ids, targets, owners = windows(texts, self.end)
         total = np.zeros(len(texts))
-        for at in range(0, len(ids), 512):
-            raw, owner = targets[at : at + 512], owners[at : at + 512]
-            seen = np.where(ids[at : at + 512] < 0, KNOWN, self.short[ids[at : at + 512]])
+        for at in range(0, len(ids), 128):  # what fits the processor's cache
+            raw, owner = targets[at : at + 128], owners[at : at + 128]
+            seen = np.where(ids[at : at + 128] < 0, KNOWN, self.short[ids[at : at + 128]])
             used = raw >= 0
             found = self.short[raw]
-            classes = self.attend(seen)[2]
-            chosen = np.take_along_axis(classes, self.class_of[found][:, :, None], axis=2)[:, :, 0]
+            logits = self.weigh(seen)[2]
+            chosen = np.take_along_axis(logits, self.class_of[found][:, :, None], axis=2)[:, :, 0]
+            chosen -= np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, dtype=logits.dtype))
             chance = chosen + self.follows[np.minimum(seen[:, HALF:], KNOWN - 1), found] + self.rare[raw]
             total += np.bincount(owner, weights=np.where(used, chance, 0).sum(axis=1, dtype=np.float64), minlength=len(texts))
         return total / np.log(10)
@@ -353,18 +365,43 @@ def plain_words(text: str) -> str:
     return b" ".join(text.encode().lower().split()).decode()  # bytes: ASCII letters and white space only
 
 
-def score_documents(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
+def read_ranks(path: str | None = None) -> bytes:
+    """A file of subwords and their ranks: ``path``, or ``byte_bpe_50k.tiktoken``
+    in the folder that the environment variable TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        return f.read()
+
+
+@lru_cache(maxsize=1)
+def subwords(ranks: bytes) -> tiktoken.Encoding:
+    """The encoding of a file of ranks, built once in each Python process."""
+    known = {b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("subwords", pat_str=PIECES, mergeable_ranks=known, special_tokens={})
+
+
+def with_subwords(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``docs`` with ``token_ids``, the subwords of the plain words of ``text``."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # under 1 MB: one vocabulary
+
+    def make():
+        encode = subwords(shared.value).encode_ordinary
+        return lambda texts: [pa.array([encode(plain_words(t or "")) for t in texts.to_pylist()], pa.list_(pa.int32()))]
+
+    return add_columns(docs, "text", [StructField("token_ids", ArrayType(IntegerType()))], make)
+
+
+def score_documents(spark: SparkSession, base: str, ranks: str | None = None) -> DataFrame:
     """Log10 probability of every document by the attention model and by word
     counts.  Both see a text as its words, A-Z as a-z.  A tenth of the documents,
-    ``held_out``, took no part in training."""
-    definition = bpe.read_definition(tokenizer)
-    vocabulary = bpe.vocabulary(definition)
+    ``held_out``, took no part in training.  ``ranks`` is the path of a file of
+    subwords."""
+    known = read_ranks(ranks)
+    end = subwords(known).n_vocab  # the first free id
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("held_out", in_fold("doc_id", 10, 0))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text")).withColumn("trains", ~F.col("held_out"))
-    tokens = materialize(bpe.encode(docs, definition, clean=plain_words).drop("text"), "tokens")
-    end = max(vocabulary.added.values(), default=0)
-    model = train(tokens.where("trains"), len(vocabulary.offsets) - 1, end)
+    tokens = materialize(with_subwords(docs, known).drop("text"), "tokens")
+    model = train(tokens.where("trains"), end + 1, end)
     scored = text_scores(tokens, model).select("row", "doc_id", "held_out", "score")
     return scored.join(word_scores(docs), "row").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
