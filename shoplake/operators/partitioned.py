@@ -2,16 +2,17 @@
 
 Plain Parquet has no transactions, so a table here is:
 
-* ``<root>/data``    -- Parquet partitioned by one column; a batch rewrites
-  only the partitions it touches (dynamic partition overwrite);
+* ``<root>/data/table_version=<id>`` -- the partitions that one batch wrote; a batch
+  writes only those it touches and never changes files of earlier batches;
 * ``<root>/_commits`` -- an append-only JSON log, one record per committed
-  batch: its id, a sequence number and the list of live partition values.
-
-Readers take the latest record and read only live partitions, so a partition
-that a batch emptied disappears without deleting files, and a batch whose id
-is already in the log is skipped, which makes replays no-ops and lets a
-restarted job resume after the last committed batch.  The list of live
-partition values is small metadata (months or hash buckets), not data.
+  batch: its id, a sequence number, the schema, and which version holds each
+  partition.
+
+A batch takes effect with its commit record, in one step.  What a failed batch
+left behind belongs to no record and is never read.  A batch whose id is
+already in the log is skipped, which makes replays no-ops and lets a restarted
+job resume after the last committed batch.  The list of partitions is small
+metadata (months or blocks of ids), not data.
 """
 
 from __future__ import annotations
@@ -19,11 +20,17 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from shoplake.session import stage
+VERSION = "table_version"
+
+
+def partition_key(column: str) -> Column:
+    """The text that stands for a partition value; nulls and '' share one."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 class PartitionedTable:
@@ -55,81 +62,70 @@ class PartitionedTable:
         log = self._log()
         return log[-1] if log else None
 
-    def live_values(self) -> list:
+    def _append_commit(self, entry: dict) -> None:
         last = self.last_commit()
-        return list(last["live"]) if last else []
-
-    def _append_commit(self, batch: str, live: list, extra: dict | None = None) -> None:
-        last = self.last_commit()
-        seq = (last["seq"] + 1) if last else 0
-        entry = {"batch": batch, "seq": seq, "live": sorted(live)}
-        if extra is not None:
-            entry["extra"] = extra
-        record = json.dumps(entry)
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode(
-            "append"
-        ).text(self.log_path)
+        record = json.dumps({**entry, "seq": last["seq"] + 1 if last else 0})
+        line = self.spark.range(0, 1, 1, 1).select(F.lit(record).alias("value"))
+        line.write.mode("append").text(self.log_path)
         self._log().append(json.loads(record))
 
     # -- data -----------------------------------------------------------------
 
-    def read(self) -> DataFrame | None:
-        """The table as of the latest commit, or None before the first one."""
+    def read(self, only: list | None = None) -> DataFrame | None:
+        """The table as of the latest commit, or None before the first one.
+
+        ``only`` limits it to these partition values.
+        """
         last = self.last_commit()
         if last is None:
             return None
-        df = self.spark.read.parquet(self.data_path)
-        live = last["live"]
-        if not live:
-            return df.limit(0)
-        values = [self._typed(v) for v in live]
-        return df.filter(F.col(self.partition_col).isin(values))
-
-    def _typed(self, v):
-        import datetime as dt
-
-        if isinstance(v, str) and len(v) == 10 and v[4] == "-" and v[7] == "-":
-            return dt.date.fromisoformat(v)
-        return v
+        schema = StructType.fromJson(last["schema"])
+        wanted = None if only is None else {_text(v) for v in only}
+        held: dict[str, list[str]] = {}
+        for value, version in last["partitions"].items():
+            if wanted is None or value in wanted:
+                held.setdefault(version, []).append(value)
+        if not held:
+            return self.spark.createDataFrame([], schema)
+        files = (
+            self.spark.read.schema(StructType([*schema.fields]).add(VERSION, "string"))
+            .option("basePath", self.data_path)
+            .parquet(*[f"{self.data_path}/{VERSION}={v}" for v in held])
+        )
+        current = F.lit(False)
+        for version, values in held.items():
+            current |= (F.col(VERSION) == version) & partition_key(self.partition_col).isin(values)
+        return files.filter(current).select(*schema.fieldNames())
 
     def replace_partitions(
-        self,
-        content: DataFrame,
-        batch: str,
-        touched: list,
-        staged: bool = False,
-        extra: dict | None = None,
-        present: list | None = None,
+        self, content: DataFrame, batch: str, touched: list, extra: dict | None = None
     ) -> bool:
         """Replace the ``touched`` partitions with ``content`` and commit.
 
-        ``content`` must hold the complete new rows of every touched
-        partition (it may leave some touched partitions empty).  Returns False
-        without writing when ``batch`` is already committed.  ``staged`` says
-        that ``content`` is already materialized and reads nothing of this
-        table.  ``extra`` is small metadata stored in the commit record, so it
-        commits atomically with the data.  ``present`` lists the partition
-        values ``content`` holds, when the caller already knows them.
+        ``content`` holds the complete new rows of every touched partition, and
+        of no other; it may read this table and may leave touched partitions
+        empty.  Returns False without writing when ``batch`` is already
+        committed.  ``extra`` is small metadata stored in the commit record, so
+        it commits atomically with the data.
         """
         if batch in self.committed_batches():
             return False
-        if not staged:
-            # Materialize first: content may read the partitions being replaced.
-            content = stage(content, f"{self.root}/_staging/{batch}-{uuid.uuid4().hex[:8]}")
-        staged = content
-        if present is None:
-            present = [
-                r[0] for r in staged.select(self.partition_col).distinct().collect()
-            ]
-        if present:
+        last = self.last_commit()
+        partitions = dict(last["partitions"]) if last else {}
+        schema = last["schema"] if last else content.schema.jsonValue()
+        if touched:
+            version = f"v{uuid.uuid4().hex}"
+            # One task writes a small partition; large ones are split.
             (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.partition_col)
-                .parquet(self.data_path)
+                content.hint("rebalance", self.partition_col)
+                .write.partitionBy(self.partition_col)
+                .parquet(f"{self.data_path}/{VERSION}={version}")
             )
-        touched_s = {str(v) for v in touched}
-        live = {str(v) for v in self.live_values()} - touched_s
-        live |= {str(v) for v in present}
-        self._append_commit(batch, sorted(live), extra)
+            partitions |= {_text(v): version for v in touched}
+        entry = {"batch": batch, "partitions": partitions, "schema": schema}
+        self._append_commit(entry if extra is None else {**entry, "extra": extra})
         return True
+
+
+def _text(value) -> str:
+    return "" if value is None else str(value)

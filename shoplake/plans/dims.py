@@ -267,26 +267,26 @@ def shopper_history(shoppers: DataFrame, profile_updates: DataFrame) -> DataFram
     return v.withColumn("is_current", F.col("valid_to").isNull())
 
 
-HISTORY_BUCKETS = 64
+SHOPPERS_PER_BLOCK = 100_000
 
 
 class ShopperHistoryTable:
-    """The type-2 shopper history stored in hash buckets of ``shopper_id``.
+    """The type-2 shopper history stored in blocks of neighbouring shopper ids.
 
     A batch of profile changes (late ones included) rebuilds the versions of
     exactly the shoppers it names from their complete change list, and
-    replaces only the buckets holding them.  Batch ids go to the commit log,
+    replaces only the blocks holding them.  Batch ids go to the commit log,
     so a repeated batch is a no-op.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         from shoplake.operators.partitioned import PartitionedTable
 
-        self.table = PartitionedTable(spark, root, "bucket")
+        self.table = PartitionedTable(spark, root, "block")
 
     @staticmethod
-    def _bucket():
-        return F.pmod(F.xxhash64("shopper_id"), F.lit(HISTORY_BUCKETS)).cast("int")
+    def _block():
+        return F.floor(F.col("shopper_id") / SHOPPERS_PER_BLOCK).cast("int")
 
     def apply(
         self,
@@ -301,24 +301,20 @@ class ShopperHistoryTable:
         rebuilt = shopper_history(
             shoppers.join(affected, "shopper_id", "left_semi"),
             all_updates.join(affected, "shopper_id", "left_semi"),
-        ).withColumn("bucket", self._bucket())
-        buckets = [r[0] for r in affected.select(self._bucket()).distinct().collect()]
-        current = self.table.read()
+        ).withColumn("block", self._block())
+        blocks = [r[0] for r in affected.select(self._block()).distinct().collect()]
+        current = self.table.read(only=blocks)
         if current is None:
             content = rebuilt
         else:
-            content = (
-                current.filter(F.col("bucket").isin(buckets))
-                .join(affected, "shopper_id", "left_anti")
-                .unionByName(rebuilt)
-            )
-        return self.table.replace_partitions(content, batch_id, buckets)
+            content = current.join(affected, "shopper_id", "left_anti").unionByName(rebuilt)
+        return self.table.replace_partitions(content, batch_id, blocks)
 
     def read(self) -> DataFrame:
         df = self.table.read()
         if df is None:
             raise RuntimeError("no change batch has been applied yet")
-        return df.drop("bucket")
+        return df.drop("block")
 
 
 def write_table(df: DataFrame, path: str) -> None:

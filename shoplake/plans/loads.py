@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.timeparts import month_start
+from shoplake.functions.timeparts import local_date, month_start
 from shoplake.operators.partitioned import PartitionedTable
 from shoplake.session import stage
 from shoplake.plans import warehouse as wh_mod
@@ -134,8 +134,8 @@ class IncrementalSalesFact:
     replaces the month partitions that held or now hold those orders;
     partitions left empty drop out of the table.  Committed batch ids are in
     the table's commit log: a replayed batch changes nothing and a restart
-    resumes after the last committed batch.  Each batch costs one staged
-    write, one small read of its partition values and one partition write.
+    resumes after the last committed batch.  Each batch costs one small read
+    of the months of its orders and one write.
     """
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame, fx_rates: DataFrame):
@@ -167,9 +167,13 @@ class IncrementalSalesFact:
         if batch in self.table.committed_batches():
             return False
         touched = orders.select("order_id").unionByName(lines.select("order_id")).distinct()
-        fresh = wh_mod.fact_sales_columns(
+        changed = seen_orders.join(touched, "order_id", "left_semi")
+        # An order was, is or will be in a month that one of its changes names.
+        month = month_start(local_date("order_ts"))
+        months = [r[0] for r in changed.select(month).distinct().collect()]
+        content = wh_mod.fact_sales_columns(
             wh_mod.sale_lines(
-                wh_mod.current_orders(seen_orders.join(touched, "order_id", "left_semi")),
+                wh_mod.current_orders(changed),
                 wh_mod.current_lines(seen_lines.join(touched, "order_id", "left_semi")),
                 self.product_keys,
                 None,
@@ -177,43 +181,10 @@ class IncrementalSalesFact:
                 last_rate_day=self.last_rate_day,
             )
         ).withColumn("order_month", month_start("order_date"))
-        content = fresh.withColumn("__marker", F.lit(False))
-        old = self.table.read()
+        old = self.table.read(only=months)
         if old is not None:
-            # Touched months: those that held a touched order or will hold one.
-            old_touched = old.join(touched, "order_id", "left_semi")
-            months = (
-                old_touched.select("order_month")
-                .unionByName(fresh.select("order_month"))
-                .distinct()
-            )
-            keep = old.join(months, "order_month", "left_semi").join(
-                touched, "order_id", "left_anti"
-            )
-            # One marker row per touched month, so that a month the batch
-            # empties is still known to be touched.
-            markers = months.select(
-                *[
-                    F.lit(None).cast(fresh.schema[c].dataType).alias(c)
-                    for c in FACT_SALES_COLUMNS
-                ],
-                "order_month",
-                F.lit(True).alias("__marker"),
-            )
-            content = (
-                keep.select(*FACT_SALES_COLUMNS, "order_month")
-                .withColumn("__marker", F.lit(False))
-                .unionByName(content)
-                .unionByName(markers)
-            )
-        staged = stage(content, f"{self.root}/_staging/{batch}-{uuid.uuid4().hex[:8]}")
-        months = staged.groupBy("order_month").agg(F.min("__marker").alias("only_marker")).collect()
-        touched_months = [r.order_month for r in months]
-        present = [r.order_month for r in months if not r.only_marker]
-        rows = staged.filter(~F.col("__marker")).drop("__marker")
-        return self.table.replace_partitions(
-            rows, batch, touched_months, staged=True, present=present
-        )
+            content = old.join(touched, "order_id", "left_anti").unionByName(content)
+        return self.table.replace_partitions(content, batch, months)
 
     def read(self) -> DataFrame:
         df = self.table.read()

@@ -2,8 +2,8 @@
 
 The order change feed arrives as files in arrival order; a change may arrive
 after a newer change of the same order.  Each micro-batch is merged into a
-current-state table stored as hash buckets of ``order_id``; only the buckets
-a micro-batch touches are rewritten.  The commit log of the table records
+current-state table stored in blocks of neighbouring order ids; only the blocks
+a micro-batch touches, mostly those of recent orders, are rewritten.  The commit log of the table records
 the micro-batch id, so a replayed micro-batch is skipped and a restart
 resumes after the last committed one.
 
@@ -25,7 +25,8 @@ from shoplake.operators.partitioned import PartitionedTable
 from shoplake.plans.warehouse import UPSERT_ORDER_COLUMNS
 from shoplake.sources.schemas import SHOP_ORDERS
 
-BUCKETS = 64
+#: Order ids grow with time, so a block holds orders of about the same age.
+ORDERS_PER_BLOCK = 250_000
 STATE_COLUMNS = [*UPSERT_ORDER_COLUMNS, "first_seen_at", "versions"]
 
 
@@ -37,8 +38,8 @@ def read_order_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
     )
 
 
-def _bucket(c: str = "order_id"):
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(BUCKETS)).cast("int")
+def _block():
+    return F.floor(F.col("order_id") / ORDERS_PER_BLOCK).cast("int")
 
 
 def merge_into_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def merge_into_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("versions"),
         "changes",
-    ).withColumn("status", normalize_code("status")).withColumn("bucket", _bucket())
+    ).withColumn("status", normalize_code("status")).withColumn("block", _block())
 
 
 class OrderUpserts:
@@ -82,16 +83,14 @@ class OrderUpserts:
 
     def __init__(self, spark: SparkSession, table_root: str):
         self.spark = spark
-        self.table = PartitionedTable(spark, table_root, "bucket")
+        self.table = PartitionedTable(spark, table_root, "block")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         name = f"epoch-{epoch_id}"
         if name in self.table.committed_batches():
             return
-        buckets = [r[0] for r in batch.select(_bucket().alias("b")).distinct().collect()]
-        current = self.table.read()
-        if current is not None:
-            current = current.filter(F.col("bucket").isin(buckets))
+        blocks = [r[0] for r in batch.select(_block()).distinct().collect()]
+        current = self.table.read(only=blocks)
         fresh = merge_into_state(current, batch)
         if current is None:
             content = fresh
@@ -100,7 +99,7 @@ class OrderUpserts:
                 fresh.select("order_id"), "order_id", "left_anti"
             ).unionByName(fresh)
         extra = self._counts_after(current, fresh)
-        self.table.replace_partitions(content, name, buckets, extra=extra)
+        self.table.replace_partitions(content, name, blocks, extra=extra)
 
     def _counts_after(self, current: DataFrame | None, fresh: DataFrame) -> dict:
         """Status counts after this batch, from the previous counts plus deltas."""

@@ -42,6 +42,29 @@ def test_partitioned_table_replay_and_emptied_partition(spark):
     assert reopened.committed_batches() == ["b1", "b2"]
 
 
+def test_failed_batch_leaves_the_table_unchanged(spark, monkeypatch):
+    t = PartitionedTable(spark, _root(spark), "version")
+    a = spark.createDataFrame([(1, "x"), (2, None)], "v int, version string")
+    assert t.replace_partitions(a, "b1", ["x", None], extra={"n": 2})
+
+    def crash(entry):
+        raise OSError("stopped before the commit")
+
+    b = spark.createDataFrame([(3, "x")], "v int, version string")
+    with monkeypatch.context() as m:
+        m.setattr(t, "_append_commit", crash)
+        try:
+            t.replace_partitions(b, "b2", ["x"], extra={"n": 5})
+        except OSError:
+            pass
+    again = PartitionedTable(spark, t.root, "version")
+    assert sorted(r.v for r in again.read().collect()) == [1, 2]
+    assert again.last_commit()["extra"] == {"n": 2}
+    assert again.replace_partitions(b, "b2", ["x"])
+    assert sorted((r.v, r.version) for r in again.read().collect()) == [(2, None), (3, "x")]
+    assert [r.v for r in again.read(only=[None]).collect()] == [2]
+
+
 def test_incremental_fact_equals_rebuild(spark, tiny):
     jan = dt.datetime(2025, 1, 30, 20, 0, tzinfo=UTC)
     feb = dt.datetime(2025, 2, 3, 9, 0, tzinfo=UTC)
