@@ -2,7 +2,7 @@
 
 A window partitioned by visitor puts a visitor's whole history into one task;
 one crawler can send a tenth of all traffic.  Here each visitor's timeline is
-cut into time buckets (one UTC day by default).  Session starts are found with
+cut into time buckets (one hour by default).  Session starts are found with
 a window per ``(visitor, bucket)``; the only cross-bucket facts -- the last
 event time and the still-open session of the previous non-empty bucket -- come
 from a small table with one row per ``(visitor, bucket)``.  The result equals
@@ -23,7 +23,7 @@ def assign_sessions(
     ts: str = "event_ts",
     tiebreak: str = "event_id",
     gap_minutes: int = 30,
-    bucket_minutes: int = 24 * 60,
+    bucket_minutes: int = 60,
     start_col: str = "session_start",
     first_col: str = "is_session_start",
 ) -> DataFrame:
@@ -98,7 +98,7 @@ def previous_in_key(
     tiebreak: str,
     value: str,
     out_col: str,
-    bucket_minutes: int = 24 * 60,
+    bucket_minutes: int = 60,
 ) -> DataFrame:
     """Add ``out_col``: ``value`` of the previous event of the same key.
 
@@ -135,7 +135,7 @@ def last_match_before(
     value: str,
     condition,
     out_col: str,
-    bucket_minutes: int = 24 * 60,
+    bucket_minutes: int = 60,
 ) -> DataFrame:
     """Add ``out_col``: ``value`` of the latest strictly earlier event of the
     same key for which ``condition`` holds (null if none).

@@ -467,15 +467,26 @@ def top_search_terms(spark: SparkSession, base: str) -> DataFrame:
 
 def cart_abandonment_report(session_events: DataFrame, products: DataFrame) -> DataFrame:
     """Daily share of cart sessions without a purchase, and their cart value."""
-    prices = products.select("product_id", "list_price")
-    e = session_events.select(
-        "visitor_id", "session_start", "event_type", "product_id"
-    ).join(prices, "product_id", "left")
     is_cart = F.col("event_type") == "add_to_cart"
-    per_session = e.groupBy("visitor_id", "session_start").agg(
+    items = session_events.groupBy(
+        "visitor_id", "session_start", F.when(is_cart, F.col("product_id")).alias("product_id")
+    ).agg(
         F.max(is_cart).alias("has_cart"),
         F.max(F.col("event_type") == "purchase").alias("has_purchase"),
-        F.sum(F.when(is_cart, F.col("list_price"))).alias("cart_value"),
+        F.count(F.when(is_cart, 1)).alias("n"),
+    )
+    # Rows without a cart product match no price; their keys spread them over all tasks.
+    items = items.withColumn("has_product", F.col("product_id").isNotNull()).withColumn(
+        "product_id", F.coalesce("product_id", F.xxhash64("visitor_id", "session_start"))
+    )
+    prices = products.select("product_id", F.lit(True).alias("has_product"), "list_price")
+    e = items.join(prices, ["product_id", "has_product"], "left").withColumn(
+        "value", F.col("list_price") * F.col("n")
+    )
+    per_session = e.groupBy("visitor_id", "session_start").agg(
+        F.max("has_cart").alias("has_cart"),
+        F.max("has_purchase").alias("has_purchase"),
+        F.sum("value").alias("cart_value"),
     )
     abandoned = F.col("has_cart") & ~F.col("has_purchase")
     agg = per_session.groupBy(local_date("session_start").alias("session_date")).agg(
