@@ -112,7 +112,7 @@ class PartitionedTable:
             return False
         last = self.last_commit()
         partitions = dict(last["partitions"]) if last else {}
-        schema = last["schema"] if last else content.schema.jsonValue()
+        schema = last["schema"] if partitions else content.schema.jsonValue()
         if touched:
             version = f"v{uuid.uuid4().hex}"
             # One task writes a small partition; large ones are split.

@@ -657,9 +657,10 @@ def visitor_shopper_links(spark: SparkSession, base: str) -> DataFrame:
 
 def event_arrival_lag_report(raw_events: DataFrame) -> DataFrame:
     """Per local event day: arrival lag percentiles and late arrivals."""
+    # These columns tell events and their resends apart; the wide ones stay out of the shuffle.
     rows = raw_events.filter(
         F.col("event_ts").isNotNull() & F.col("received_ts").isNotNull()
-    ).distinct()
+    ).select("event_id", "visitor_id", "event_ts", "received_ts").distinct()
     lag = (F.unix_micros("received_ts") - F.unix_micros("event_ts")) / F.lit(1e6)
     lags = materialize(
         rows.select(local_date("event_ts").alias("event_date"), lag.alias("lag_s")), "arrival-lags"
@@ -834,12 +835,6 @@ class DailyTrafficTable:
     def update(self, batch_id: str, all_events: DataFrame, new_events: DataFrame) -> bool:
         dates = touched_dates(all_events, new_events).collect()
         days = [r.d for r in dates]
-        if not days:
-            return self.table.replace_partitions(
-                all_events.limit(0).select(F.lit(None).cast("date").alias("event_date")),
-                batch_id,
-                [],
-            )
         scoped = all_events.filter(F.col("event_date").isin(days))
         sessions = summarize_sessions(
             assign_sessions(all_events, gap_minutes=SESSION_GAP_MINUTES)
@@ -860,6 +855,7 @@ def write_sessions(sessions: DataFrame, path: str) -> None:
     """Write the session table partitioned by local session date."""
     (
         sessions.withColumn("session_date", local_date("session_start"))
+        .hint("rebalance", "session_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("session_date")

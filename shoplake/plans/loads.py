@@ -88,6 +88,7 @@ def write_fact_sales(fact: DataFrame, path: str) -> None:
     """Write the sales fact partitioned by order month."""
     (
         fact.withColumn("order_month", month_start("order_date"))
+        .hint("rebalance", "order_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")
@@ -100,6 +101,7 @@ def write_fact_orders(fact: DataFrame, path: str) -> None:
     (
         fact.select(*FACT_ORDERS_COLUMNS)
         .withColumn("order_month", month_start("order_date"))
+        .hint("rebalance", "order_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")

@@ -60,6 +60,8 @@ class Refresh:
                 continue
             t0 = time.time()
             df = step.build(self)
+            if step.partition_by:  # few files for each partition
+                df = df.hint("rebalance", *step.partition_by)
             w = df.write.mode("overwrite")
             if step.partition_by:
                 w = w.partitionBy(*step.partition_by)
