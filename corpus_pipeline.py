@@ -34,23 +34,22 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    found = ngram_join.near_duplicates(docs.select("doc_id", "text"))
-    firsts = found.where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("first"))).select(COLUMNS)
-    ids = materialize(kept.groupBy("doc_id").count().where("count > 1"), "repeated").select(F.col("doc_id").alias("again"))
-    if ids.isEmpty():
-        return kept
-    again = F.col("doc_id").eqNullSafe(F.col("again"))
-    return kept.join(ids, again, "left_anti").unionByName(kept.join(ids, again, "left_semi").dropDuplicates(["doc_id"]))
+    """Of each group of near duplicates the document with the smallest id; null
+    comes last.  Documents that only share their id, or have none, all stay."""
+    rows = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "rows")
+    found = ngram_join.near_duplicates(rows.select("row", "text"), key="row").select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("text"), "row")
+    firsts = rows.select("row", order.alias("place")).join(found, "row").groupBy("component_id").agg(F.min("place").alias("first"))
+    return rows.join(firsts.select("first.row"), "row").select(COLUMNS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    sized = docs.select("doc_id", "source", mixing.word_count().alias("size"))
-    copies = mixing.mix(materialize(sized, "sizes")).select("doc_id", "copies").where("copies > 0")
-    times = copies.groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies"))
-    found = docs.join(times, F.col("doc_id").eqNullSafe(F.col("taken")))
+    row = F.xxhash64("doc_id", "source", "text").alias("row")  # ids may be missing or shared
+    sized = docs.select("doc_id", "source", mixing.word_count().alias("size"), row)
+    copies = mixing.mix(materialize(sized, "sizes")).select("row", "copies").where("copies > 0")
+    times = copies.groupBy("row").agg(F.max("copies").alias("copies"))
+    found = docs.select(*COLUMNS, row).join(times, "row")
     return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
 
