@@ -3,7 +3,9 @@ the same one, already has.
 
 Winnowing picks fingerprints: of every ``WINDOW`` neighbouring hashes of
 ``GRAM`` lines, the smallest.  So any repeated run of ``GRAM + WINDOW - 1``
-lines shares one.  Each fingerprint is joined with the first place where it
+lines shares one.  Lines of ``LONG`` words or more, and neighbours that have so
+many together, are always fingerprints, so that a long passage is found however
+few lines it has.  Each fingerprint is joined with the first place where it
 occurs, the match is extended both ways, and the later run goes.
 """
 
@@ -17,9 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplake.llm.batches import parts
+from shoplake.llm.mixing import word_count
+from shoplake.session import materialize
 
 GRAM = 2
 WINDOW = 2
+#: Words that make a run worth removing even if it is a single line.
+LONG = 50
 
 
 def repeated_lines(lines: list[int], matches: list[dict]) -> list[bool]:
@@ -58,18 +64,26 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     lines = F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line))
     doc = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("id"), F.xxhash64(text).alias("text"))
     doc_key = F.xxhash64(F.lit(1), key, text)
-    hashed = df.where(F.col(text).isNotNull()).select(doc_key.alias("doc"), doc.alias("place"), lines.alias("lines"))
+    sizes = F.transform(F.split(text, "\n"), word_count)
+    hashed = df.where(F.col(text).isNotNull()).select(
+        doc_key.alias("doc"), doc.alias("place"), lines.alias("lines"), sizes.alias("sizes"))
 
     count = F.greatest(F.size("lines") - (GRAM - 1), F.lit(1))
     grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.struct(
         F.xxhash64(F.slice("lines", i, GRAM)).alias("gram"), (i - 1).alias("at")))
     windows = F.sequence(F.lit(1), F.greatest(F.size("grams") - (WINDOW - 1), F.lit(1)))
+    smallest = F.transform(windows, lambda i: F.array_min(F.slice("grams", i, WINDOW)))
+    words = lambda at: F.aggregate(F.slice("sizes", at + 1, GRAM), F.lit(0).cast("long"), lambda total, n: total + n)
+    long_grams = F.filter("grams", lambda gram: words(gram["at"]) >= LONG)
+    long_lines = F.transform(
+        F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: F.element_at("sizes", i) >= LONG),
+        lambda i: F.struct(F.xxhash64(F.slice("lines", i, 1)).alias("gram"), (i - 1).alias("at")))
     prints = (
         hashed.withColumn("grams", grams)
-        .select("doc", "place", F.explode(F.array_distinct(
-            F.transform(windows, lambda i: F.array_min(F.slice("grams", i, WINDOW))))).alias("print"))
+        .select("doc", "place", F.explode(F.array_distinct(F.concat(smallest, long_grams, long_lines))).alias("print"))
         .select("doc", "place", "print.gram", "print.at")
     )
+    prints = materialize(prints, "fingerprints")
     firsts = prints.groupBy("gram").agg(
         F.min(F.struct("place", "at", "doc")).alias("first"), F.count("*").alias("n")
     ).where("n > 1").select("gram", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"))

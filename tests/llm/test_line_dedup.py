@@ -39,5 +39,17 @@ def test_every_repeated_run_of_guaranteed_length_is_found(spark):
             assert got[i] >= line_dedup.GRAM
 
 
+def test_long_passages_of_one_or_two_lines_go(spark):
+    line = lambda name, words: " ".join(f"{name}{i}" for i in range(words))
+    whole, first, second, short = line("w", 50), line("f", 20), line("s", 30), line("t", 49)
+    rows = [(0, f"a\n{whole}\nb\n{short}\nc")]
+    rows += [(1 + i, f"{i}x\n{first}\n{second}\n{i}y") for i in range(20)]
+    rows += [(30, f"d\n{whole}\ne\n{short}\nf"), (31, whole)]
+    got = {i: (text, removed) for i, text, _, removed in texts(spark, rows)}
+    assert got[0] == (rows[0][1], 0) and got[1] == (rows[1][1], 0)
+    assert [got[1 + i] for i in range(1, 20)] == [(f"{i}x\n{i}y", 2) for i in range(1, 20)]
+    assert got[30] == (f"d\ne\n{short}\nf", 1) and got[31] == ("", 1)
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
