@@ -4,16 +4,19 @@ Of every ``WINDOW`` neighbouring places in a text, only the one whose next
 ``STEM`` words have the smallest hash starts a suffix.  Equal passages choose
 equal places, so any passage of ``STEM + WINDOW - 1`` words or more has one.
 Suffixes that begin alike are sorted by the words after and, again, by the words
-before; neighbours are compared and their match extended both ways.
+before; neighbours are compared and their match extended both ways.  Where too
+many for one task begin alike, all tasks sort them together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ STEM = 32
 WINDOW = 19
 #: Words before and after the start of a suffix that are compared.
 BEFORE, AFTER = 32, 64
-#: Suffixes that one task sorts, and equal ones that are sorted together.
+#: Suffixes that one task groups, and those with the same stem that one task sorts.
 SUFFIXES_PER_TASK = 1 << 18
 TOGETHER = 4096
 
@@ -38,6 +41,12 @@ def suffix_starts(stems: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(len(views)) + views.argmin(axis=1))
 
 
+def shared_words(side: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many words the rows ``one`` and ``other`` of ``side`` share from the start."""
+    differ = (side[one] != side[other]) | (side[one] == 0)
+    return np.where(differ.any(axis=1), differ.argmax(axis=1), side.shape[1])
+
+
 def matches(group: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that each suffix shares before and after its start with a
     neighbour of its ``group``, for the neighbour with the longest match.
@@ -49,16 +58,62 @@ def matches(group: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[n
         order = np.argsort(keys.view(f"S{4 * keys.shape[1]}").ravel(), kind="stable")
         together = group[order[:-1]] == group[order[1:]]
         one, other = order[:-1][together], order[1:][together]
-        common = []
-        for side in (before, after):
-            differ = (side[one] != side[other]) | (side[one] == 0)
-            common.append(np.where(differ.any(axis=1), differ.argmax(axis=1), side.shape[1]))
+        common = [shared_words(side, one, other) for side in (before, after)]
         for own in (one, other):
             longer = common[0] + common[1] > left[own] + right[own]
             left[own[longer]], right[own[longer]] = common[0][longer], common[1][longer]
     return left, right
 
 
+def neighbour_spans(suffixes: DataFrame, least: int) -> DataFrame:
+    """``doc``, ``copy``, ``later``, ``start`` and ``end`` of the passages that
+    neighbours share in the order of all ``suffixes``.
+
+    Ranges of the order are searched in parallel.  Their first and last suffixes
+    (with a ``slot``) are then compared with those of the next range."""
+    columns = ["doc", "copy", "at", "stem", "before", "after"]
+    names = ["later", "start", "end", "slot", *columns]
+    kinds = [pa.bool_(), pa.int64(), pa.int64(), pa.int64(), *[pa.int64()] * 4, pa.binary(), pa.binary()]
+    schema = "later boolean, start long, end long, slot long, doc long, copy long, at long, stem long, before binary, after binary"
+
+    def filled(n: int, **values) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values[c], k) if c in values else pa.nulls(n, k) for c, k in zip(names, kinds)], names=names)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot, held, count = 2 * TaskContext.get().partitionId(), None, 0
+        edge = lambda row, slot: filled(1, slot=[slot], **row.to_pydict())
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if held is None:
+                yield edge(batch.slice(0, 1), slot)
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            held, count = batch.slice(batch.num_rows - 1), count + batch.num_rows
+            doc, copy, at, stem = (rows[c].to_numpy() for c in columns[:4])
+            sides = [np.frombuffer(b"".join(rows[c].to_pylist()), dtype=np.uint32).reshape(len(rows), -1) for c in columns[4:]]
+            one = np.flatnonzero((stem[1:] == stem[:-1]) & ((doc[1:] != doc[:-1]) | (copy[1:] != copy[:-1]) | (at[1:] != at[:-1])))
+            left, right = (shared_words(side, one, one + 1) for side in sides)
+            long = left + right >= least
+            one, left, right = one[long], left[long], right[long]
+            other = one + 1
+            after = (doc[other] > doc[one]) | (doc[other] == doc[one]) & (
+                (copy[other] > copy[one]) | (copy[other] == copy[one]) & (at[other] > at[one]))
+            for own, later in ((one, ~after), (other, after)):
+                yield filled(len(own), doc=doc[own], copy=copy[own], later=later, start=at[own] - left, end=at[own] + right)
+        if count > 1:
+            yield edge(held, slot + 1)
+
+    found = []
+    for sides in (["after", "before"], ["before", "after"]):
+        order = ["stem", *sides, "doc", "copy", "at"]
+        ranges = suffixes.select(columns).repartitionByRange(*order).sortWithinPartitions(*order)
+        spans = materialize(ranges.mapInArrow(compared, schema), "spans")
+        edges = spans.where("slot is not null").repartition(1).sortWithinPartitions("slot").select(columns)
+        found += [x.where("slot is null").select("doc", "copy", "later", "start", "end") for x in (spans, edges.mapInArrow(compared, schema))]
+    return reduce(DataFrame.unionByName, found)
+
+
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     found: list[tuple[int, int]] = []
     for start, end in sorted(spans):
@@ -124,7 +179,6 @@ def repeated_passages(df: DataFrame, least: int = 50, key: str = "doc_id", text:
     total = sizes.agg(F.sum("n_words")).first()[0] or 0
     tasks = 1 + 2 * total // (WINDOW + 1) // SUFFIXES_PER_TASK
     found = materialize(repeated_suffixes(docs.select("doc", "text"), tasks), "suffixes")
-    places = found.distinct().groupBy("doc").agg(F.collect_list(F.struct("at", "stem", "n", "later")).alias("places"))
 
     def with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in parts(whole, "text")):
@@ -144,8 +198,11 @@ def repeated_passages(df: DataFrame, least: int = 50, key: str = "doc_id", text:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     names = ["doc", "copy", "at", "stem", "n", "later", "before", "after"]
-    suffixes = docs.join(places, "doc").mapInArrow(
-        with_words, "doc long, copy long, at long, stem long, n long, later boolean, before binary, after binary")
+
+    def suffixes(found: DataFrame) -> DataFrame:
+        places = found.distinct().groupBy("doc").agg(F.collect_list(F.struct("at", "stem", "n", "later")).alias("places"))
+        return docs.join(places, "doc").mapInArrow(
+            with_words, "doc long, copy long, at long, stem long, n long, later boolean, before binary, after binary")
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["stem", "doc", "copy", "at"])
@@ -154,11 +211,13 @@ def repeated_passages(df: DataFrame, least: int = 50, key: str = "doc_id", text:
         at = rows["at"].to_numpy()
         return rows[["doc", "copy", "later"]].assign(start=at - left, end=at + right)[left + right >= least]
 
-    salt = F.pmod(F.xxhash64("doc", "at"), F.ceil(F.col("n") / TOGETHER))
-    suffixes = suffixes.withColumn("group", F.xxhash64("stem", salt))
+    few = suffixes(found.where(F.col("n") <= TOGETHER)).withColumn("group", F.xxhash64("stem"))
     task = F.pmod("group", F.lit(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    spans = suffixes.withColumn("task", task).groupBy("task").applyInPandas(
+    spans = few.withColumn("task", task).groupBy("task").applyInPandas(
         compared, "doc long, copy long, later boolean, start long, end long")
+    many = found.where(F.col("n") > TOGETHER)
+    if not many.isEmpty():
+        spans = spans.unionByName(neighbour_spans(materialize(suffixes(many), "frequent"), least))
     union = F.udf(lambda found: merged([(s["start"], s["end"]) for s in found]), "array<struct<start:long,end:long>>")
     span = F.struct("start", "end")
     by_doc = spans.groupBy("doc", "copy").agg(

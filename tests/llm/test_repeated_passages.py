@@ -40,5 +40,24 @@ def test_spans_cover_repeated_windows_and_nothing_else(spark):
     assert kept and min(i for i in expected if expected[i]) in kept
 
 
+def test_passages_around_a_frequent_core_are_found(spark, monkeypatch):
+    monkeypatch.setattr(rp, "TOGETHER", 20)
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefg", k=6))
+    core = [word() for _ in range(49)]
+    texts = []
+    for _ in range(150):  # invented texts in pairs that share 10 words before and after the core
+        before, after = [word() for _ in range(10)], [word() for _ in range(10)]
+        texts += [[word() for _ in range(30)] + before + core + after + [word() for _ in range(30)] for _ in range(2)]
+    rng.shuffle(texts)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in rp.repeated_passages(df).collect()}
+    pairs = defaultdict(list)
+    for i, text in enumerate(texts):
+        pairs[text[30]].append(i)
+        assert [tuple(s) for s in got[i].repeated] == [(30, 99)], i
+    assert all([bool(got[i].later) for i in pair] == [False, True] for pair in pairs.values())
+
+
 def test_empty_table(spark):
     assert rp.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
