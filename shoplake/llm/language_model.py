@@ -3,7 +3,8 @@
 Texts are sequences of subword ids between two end tokens.  Attention over the
 ids before a token predicts the token's class; counts of the whole training
 corpus say which token of the class follows the previous one.  The attention is
-trained in numpy on a bounded sample.  Texts are cut into overlapping windows,
+trained on all texts: in each round every task trains a copy of the model on its
+own rows, and the copies are averaged.  Texts are cut into overlapping windows,
 in which only the second half is scored, so each token is scored once and sees
 at least ``HALF`` tokens before it, where there are so many.
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -40,8 +41,9 @@ WIDTH = 16
 HALF = 16
 #: What the general frequencies weigh against those after one token, in tokens.
 PRIOR = 8
-#: Windows of training texts that attention is trained on.
-TRAINING_WINDOWS = 40_000
+#: Tables that training changes, and rows of them that are averaged together.
+TRAINED = ("query", "key", "value", "out", "direct")
+ROWS_TOGETHER = 128
 #: Words that are counted without a shuffle, and words that one task counts.
 FREQUENT = 4096
 WORDS_PER_TASK = 1 << 20
@@ -164,9 +166,9 @@ def similar_classes(pairs: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return group
 
 
-def train(tokens: DataFrame, vocabulary: int, end: int, sample: int = TRAINING_WINDOWS, epochs: int = 4, rate: float = 0.3) -> AttentionModel:
-    """A model of the subword ids in ``token_ids``.  Counts cover all rows;
-    attention is trained on about ``sample`` windows."""
+def train(tokens: DataFrame, vocabulary: int, end: int, epochs: int = 4, rate: float = 0.3) -> AttentionModel:
+    """A model of the subword ids in ``token_ids``.  Counts and attention cover
+    all rows."""
     rng = np.random.default_rng(5)
     single = token_counts(tokens, vocabulary, end).astype(float)
     short = np.zeros(vocabulary, dtype=np.int64)
@@ -193,19 +195,56 @@ def train(tokens: DataFrame, vocabulary: int, end: int, sample: int = TRAINING_W
         normal(KNOWN + 1, WIDTH), normal(KNOWN + 1, WIDTH), np.where(causal, 0, -1e9).astype(np.float32),
         np.zeros((WIDTH, CLASSES), dtype=np.float32))
 
-    ids, targets = sample_windows(tokens, sample, end)
-    seen, found = np.where(ids < 0, KNOWN, short[ids]), class_of[short[targets]]
-    squares = {name: np.full_like(getattr(model, name), 1e-6) for name in ("query", "key", "value", "out", "direct")}
-    for _ in range(epochs):
-        order = rng.permutation(len(seen))
-        for at in range(0, len(order), 64):
-            chosen = order[at : at + 64]
-            for name, slope in gradients(model, seen[chosen], found[chosen], targets[chosen] >= 0).items():
-                squares[name] += slope**2
-                getattr(model, name)[...] -= rate * slope / np.sqrt(squares[name])
+    squares = {name: np.full_like(getattr(model, name), 1e-6) for name in TRAINED}
+    for epoch in range(epochs):
+        train_round(tokens, model, squares, rate, epoch)
     return model
 
 
+def train_round(tokens: DataFrame, model: AttentionModel, squares: dict[str, np.ndarray], rate: float, epoch: int) -> int:
+    """Sets the tables of ``model`` and the sums of their squared slopes to the
+    mean of what the tasks make of them, weighted by windows, and returns the
+    number of windows."""
+    shared = tokens.sparkSession.sparkContext.broadcast((model, squares))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, sums = shared.value
+        own = replace(start, **{name: getattr(start, name).copy() for name in TRAINED})
+        sums = {name: x.copy() for name, x in sums.items()}
+        rng, count = np.random.default_rng(epoch), 0
+        for batch in (part for whole in batches for part in parts(whole, "token_ids")):
+            ids, targets, _ = windows(id_lists(batch.column("token_ids")), own.end)
+            seen, found = np.where(ids < 0, KNOWN, own.short[ids]), own.class_of[own.short[targets]]
+            order = rng.permutation(len(seen))
+            for at in range(0, len(order), 64):
+                chosen = order[at : at + 64]
+                for name, slope in gradients(own, seen[chosen], found[chosen], targets[chosen] >= 0).items():
+                    sums[name] += slope**2
+                    getattr(own, name)[...] -= rate * slope / np.sqrt(sums[name])
+            count += len(seen)
+        if count:
+            blocks = [(name, at, np.stack([getattr(own, name)[at : at + ROWS_TOGETHER], sums[name][at : at + ROWS_TOGETHER]]))
+                      for name in TRAINED for at in range(0, len(sums[name]), ROWS_TOGETHER)]
+            names, places, values = zip(*blocks)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names), pa.array(places), pa.array([count] * len(blocks)), pa.array([v.tobytes() for v in values])],
+                names=["name", "at", "n", "found"])
+
+    def mean(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(n * np.frombuffer(x, dtype=np.float32).astype(float) for n, x in zip(rows.n, rows.found))
+        return pd.DataFrame({"name": [rows["name"].iloc[0]], "at": rows["at"].iloc[0], "n": rows.n.sum(),
+                             "found": [(total / rows.n.sum()).astype(np.float32).tobytes()]})
+
+    columns = "name string, at long, n long, found binary"
+    trained = tokens.select("token_ids").mapInArrow(run, columns).groupBy("name", "at").applyInPandas(mean, columns)
+    count = 0
+    for r in trained.collect():  # the size of the model
+        at, count = slice(r["at"], r["at"] + ROWS_TOGETHER), r.n
+        table = getattr(model, r.name)
+        table[at], squares[r.name][at] = np.frombuffer(r.found, dtype=np.float32).reshape(2, -1, table.shape[1])
+    return count
+
+
 def gradients(model: AttentionModel, ids: np.ndarray, classes: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
     """Of the mean loss over the targets that are ``used``."""
     weights, context, logits = model.attend(ids)
@@ -217,8 +256,10 @@ def gradients(model: AttentionModel, ids: np.ndarray, classes: np.ndarray, used:
     of_scores = weights * (of_weights - (weights * of_weights).sum(axis=2, keepdims=True))
 
     def gathered(table: np.ndarray, at: np.ndarray, values: np.ndarray) -> np.ndarray:
-        total = np.zeros_like(table)
-        np.add.at(total, at.ravel(), values.reshape(-1, values.shape[-1]))
+        total, at = np.zeros_like(table), at.ravel()
+        order = np.argsort(at, kind="stable")
+        starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+        total[at[order[starts]]] = np.add.reduceat(values.reshape(-1, values.shape[-1])[order], starts, axis=0)
         return total
 
     asking = ids[:, HALF:]
@@ -231,23 +272,6 @@ def gradients(model: AttentionModel, ids: np.ndarray, classes: np.ndarray, used:
     }
 
 
-def sample_windows(tokens: DataFrame, most: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``most`` windows, drawn at random from all texts."""
-    total = tokens.agg(F.sum(F.ceil((F.greatest(F.size("token_ids"), F.lit(0)) + 1) / HALF))).first()[0] or 1
-    rate = min(1.0, most / total)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(9)
-        for batch in (part for whole in batches for part in parts(whole, "token_ids")):
-            ids, targets, _ = windows(id_lists(batch.column("token_ids")), end)
-            rows = np.concatenate([ids, targets], axis=1)[rng.random(len(ids)) < rate]
-            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.int64()))], names=["ids"])
-
-    found = tokens.select("token_ids").mapInArrow(run, "ids array<long>").collect()
-    rows = np.array([r.ids for r in found], dtype=np.int64).reshape(-1, 3 * HALF)
-    return rows[:, : 2 * HALF], rows[:, 2 * HALF :]
-
-
 def text_scores(tokens: DataFrame, model: AttentionModel) -> DataFrame:
     """``tokens`` with ``score``, the log10 probability of ``token_ids`` and of
     the end after them.  Null counts as no tokens."""

@@ -80,6 +80,20 @@ def test_scores_of_documents(spark):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
+def test_each_round_trains_on_all_windows(spark):
+    rng = np.random.default_rng(3)
+    model = small_model(rng)
+    for name in lm.TRAINED:
+        setattr(model, name, getattr(model, name).astype(np.float32))
+    squares = {name: np.full_like(getattr(model, name), 1e-6) for name in lm.TRAINED}
+    before = {name: getattr(model, name).copy() for name in lm.TRAINED}
+    sizes = [15 + 16 * (i % 40) for i in range(2500)]
+    rows = spark.createDataFrame([(n,) for n in sizes], "n int").selectExpr("transform(sequence(1, n), i -> int(i % 300)) token_ids")
+    count = lm.train_round(rows, model, squares, 0.3, 0)
+    assert count == sum(n // 16 + 1 for n in sizes) > 40_000
+    assert all((getattr(model, name) != before[name]).any() for name in lm.TRAINED)
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [(1, None), (1, None), (2, ""), (None, "a b"), (3, "a  B\n")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
