@@ -26,7 +26,8 @@ from shoplake.session import materialize
 
 STEM = 32
 WINDOW = 19
-#: Words before and after the start of a suffix that are compared.
+#: Words before and after the start of a suffix that are compared; more after it
+#: for longer passages.
 BEFORE, AFTER = 32, 64
 #: Suffixes that one task groups, and those with the same stem that one task sorts.
 SUFFIXES_PER_TASK = 1 << 18
@@ -171,7 +172,7 @@ def repeated_passages(df: DataFrame, least: int = 50, key: str = "doc_id", text:
 
     A passage of ``least + WINDOW - 1`` words is always found; a shorter one may be
     missed where other occurrences share more on one side of a suffix's start."""
-    last = (1 << 63) - 1
+    last, reach = (1 << 63) - 1, max(AFTER, least)
     docs = df.select(F.coalesce(F.col(key).cast("long"), F.lit(last)).alias("doc"), F.col(text).alias("text"))
     docs = docs.withColumn("copy", F.xxhash64("text"))
     n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -187,12 +188,12 @@ def repeated_passages(df: DataFrame, least: int = 50, key: str = "doc_id", text:
             rows = []
             docs_, copies = batch.column("doc").to_pylist(), batch.column("copy").to_pylist()
             for doc, copy, wanted, a, b in zip(docs_, copies, batch.column("places").to_pylist(), bounds[:-1], bounds[1:]):
-                own = np.concatenate([np.zeros(BEFORE, np.uint32), words[a:b], np.zeros(AFTER, np.uint32)])
+                own = np.concatenate([np.zeros(BEFORE, np.uint32), words[a:b], np.zeros(reach, np.uint32)])
                 for p in wanted:
                     at = p["at"]
                     if a + at + STEM <= b and rolled[a + at].view(np.int64) == p["stem"]:  # else of another row with this key
                         rows.append((doc, copy, at, p["stem"], p["n"], p["later"],
-                                     own[at : at + BEFORE][::-1].tobytes(), own[at + BEFORE : at + BEFORE + AFTER].tobytes()))
+                                     own[at : at + BEFORE][::-1].tobytes(), own[at + BEFORE : at + BEFORE + reach].tobytes()))
             columns = list(zip(*rows)) or [[]] * 8
             kinds = [pa.int64()] * 5 + [pa.bool_(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)

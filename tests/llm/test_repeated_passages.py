@@ -59,5 +59,12 @@ def test_passages_around_a_frequent_core_are_found(spark, monkeypatch):
     assert all([bool(got[i].later) for i in pair] == [False, True] for pair in pairs.values())
 
 
+def test_long_least_passages_are_found(spark):
+    shared = " ".join(f"w{i}" for i in range(150))
+    df = spark.createDataFrame([(1, f"a {shared} b"), (2, f"c {shared} d")], "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.repeated] for r in rp.repeated_passages(df, 120).collect()}
+    assert got == {1: [(1, 151)], 2: [(1, 151)]}
+
+
 def test_empty_table(spark):
     assert rp.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
