@@ -21,7 +21,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +37,11 @@ from shoplake.session import materialize
 
 #: Bytes of text in a block, unless a single text has more.
 BLOCK_BYTES = 4 << 20
-#: Words that a task remembers before it starts anew, and the longest of them.
-REMEMBERED = 400_000
+#: Words that a task remembers before it drops most of them, and the longest.
+REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
+#: Words that are encoded together.
+AT_ONCE = 8192
 #: Marks a blank in the pieces of a sentencepiece model.
 BLANK = "▁"
 #: Where neither tokenizer can make a token across: a blank between two words.
@@ -49,18 +51,29 @@ Alignment = tuple[int, int, int, str, bytes]
 NOTHING: Alignment = (0, 0, 0, "", b"")
 
 
-def token_ends(spans: list[tuple[int, int]], sizes: list[int], place: list[int] | range) -> list[int]:
-    """The byte offset at which each token ends.
+def token_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The byte offset at which each token ends, from the spans of all tokens.
 
-    ``place`` gives the byte offset of each position that ``spans`` may name.
     A token without a span, or one that the next token overlaps, ends inside a
-    character; its own size in bytes leads to its end."""
-    ends, at = [], 0
-    following = [start for start, _ in spans[1:]] + [len(place)]
-    for (start, end), size, then in zip(spans, sizes, following):
-        at = at + size if start == end or then < end else place[end]
-        ends.append(at)
-    return ends
+    character; there the tokens' own sizes lead to its end."""
+    inside = starts == ends
+    inside[:-1] |= starts[1:] < ends[:-1]
+    return np.where(inside, np.cumsum(sizes), ends)
+
+
+def flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All values of ``rows``, and how many each row has."""
+    counts = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
+    return np.fromiter(chain.from_iterable(rows), dtype=np.int64, count=int(counts.sum())), counts
+
+
+class Side:
+    """Bytes of a tokenizer's tokens, and their ids as text with what may follow."""
+
+    def __init__(self, content: dict[int, bytes], last: str):
+        self.content = [content.get(i, b"") for i in range(max(content) + 1)]
+        self.sizes = np.array([len(c) for c in self.content])
+        self.names = np.array([[f"{i},", f"{i}{last}"] for i in range(len(self.content))], dtype=object)
 
 
 class Aligner:
@@ -69,68 +82,84 @@ class Aligner:
     The strings of special tokens in a text are ordinary text for both."""
 
     def __init__(self, first: str, second: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.first = Tokenizer.from_str(first)
         self.first.encode_special_tokens = True
         letters, vocabulary = byte_letters(), json.loads(first)["model"]["vocab"]
-        self.first_bytes = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
+        self.a = Side({i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}, "|")
         self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        self.second_bytes = [
-            bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace(BLANK, " ").encode()
+        self.b = Side({
+            i: bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace(BLANK, " ").encode()
             for i, p in enumerate(pieces)
-        ]
+        }, ";")
         # A piece with a blank after other characters could span two words.
         spanning = any(BLANK in p.lstrip(BLANK) for p in pieces)
         self.split = (lambda text: [text]) if spanning else between_words
         self.known: dict[str, Alignment | None] = {}
 
-    def align(self, texts: list[str]) -> Iterator[Alignment | None]:
-        """Numbers of tokens of both sides and of groups, the groups as text, and
-        the linked pairs; None if the tokens' bytes aren't those of the text."""
+    def align(self, texts: list[str]) -> list[Alignment | None]:
+        """For each text the numbers of tokens of both sides and of groups, the
+        groups as text, and the linked pairs; None if the tokens' bytes aren't
+        those of the text."""
+        if not texts:
+            return []
         ours = self.first.encode_batch([" " + t for t in texts], add_special_tokens=False)
-        theirs = self.second.encode(texts, return_type="proto", num_threads=1)
-        for text, one, other in zip(texts, ours, theirs):
-            whole = f" {text}"
-            a, pieces = one.ids, other.pieces
-            b = [p.id for p in pieces]
-            a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            if b"".join(a_bytes) != whole.encode() or b"".join(b_bytes) != whole.encode():
-                yield None
-                continue
-            place = range(len(whole) + 1) if whole.isascii() else [0, *accumulate(len(c.encode()) for c in whole)]
-            a_ends = token_ends(one.offsets, list(map(len, a_bytes)), place)
-            # These spans are in bytes and leave out the blank before the text.
-            spans = [(p.begin + 1, p.end + 1) for p in pieces]
-            b_ends = token_ends(spans, list(map(len, b_bytes)), range(place[-1] + 1))
-            yield self.groups(a, b, a_ends, b_ends)
-
-    @staticmethod
-    def groups(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> Alignment:
-        found, pairs = [], []
-        i = j = first_i = first_j = 0
-        while i < len(a):
-            pairs.append(a[i] << 32 | b[j])
-            left, right = a_ends[i], b_ends[j]
-            i += left <= right
-            j += right <= left
-            if left == right:
-                found.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-                first_i, first_j = i, j
-        return len(a), len(b), len(found), ";".join(found), np.array(pairs, dtype=np.int64).tobytes()
+        theirs = [x.pieces for x in self.second.encode(texts, return_type="proto", num_threads=1)]
+        a_rows, b_rows = [x.ids for x in ours], [[p.id for p in row] for row in theirs]
+        wholes = [f" {t}".encode() for t in texts]
+        right = [
+            b"".join(map(self.a.content.__getitem__, a)) == whole == b"".join(map(self.b.content.__getitem__, b))
+            for a, b, whole in zip(a_rows, b_rows, wholes)
+        ]
+        if not all(right):
+            aligned = iter(self.align([t for t, ok in zip(texts, right) if ok]))
+            return [next(aligned) if ok else None for ok in right]
+
+        # From here on, all texts are one after the other.
+        content = np.frombuffer(b"".join(wholes), dtype=np.uint8)
+        place = np.append(np.flatnonzero((content & 0xC0) != 0x80), len(content))  # of each character
+        text_ends = np.cumsum([len(w) for w in wholes])
+        (a, n_a), (b, n_b) = flat(a_rows), flat(b_rows)
+        spans = np.array([span for x in ours for span in x.offsets]).T
+        spans = place[spans + np.repeat(np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]), n_a)]
+        a_ends = token_ends(*spans, self.a.sizes[a])
+        # These spans are in bytes and leave out the blank before the text.
+        spans = np.array([(p.begin, p.end) for row in theirs for p in row]).T
+        spans = spans + np.repeat(np.append(0, text_ends[:-1]) + 1, n_b)
+        b_ends = token_ends(*spans, self.b.sizes[b])
+
+        # Between two neighbouring ends of any side lies what two tokens share.
+        ends = np.union1d(a_ends, b_ends)
+        of_a, of_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        pairs = a[of_a] << 32 | b[of_b]
+        cuts = ends[(a_ends[of_a] == ends) & (b_ends[of_b] == ends)]
+        group = np.concatenate([2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1])
+        is_last = lambda e: np.isin(e, cuts, assume_unique=True).astype(np.int64)
+        names = np.concatenate([self.a.names[a, is_last(a_ends)], self.b.names[b, is_last(b_ends)]])
+        names = names[np.argsort(group, kind="stable")].tolist()
+        bounds = lambda x: np.append(0, np.searchsorted(x, text_ends, side="right")).tolist()
+        n_groups, links, tokens = bounds(cuts), bounds(ends), np.append(0, np.cumsum(n_a + n_b)).tolist()
+        return [
+            (x, y, n_groups[i + 1] - n_groups[i], "".join(names[tokens[i] : tokens[i + 1]])[:-1], pairs[links[i] : links[i + 1]].tobytes())
+            for i, (x, y) in enumerate(zip(n_a.tolist(), n_b.tolist()))
+        ]
 
     def align_block(self, texts: list[str | None]) -> list[Alignment]:
         """The alignments of whole texts; nothing for null and empty ones, and
         for those which the tokens of a side don't give back exactly."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            # Frequent words are mostly among the first that were met.
+            self.known = dict(islice(self.known.items(), REMEMBERED // 4))
         words = [self.split(text) if text else [] for text in texts]
-        new = list({w for row in words for w in row if w not in self.known})
-        self.known.update(zip(new, self.align(new)))
+        new = list(set(chain.from_iterable(words)).difference(self.known))
+        for i in range(0, len(new), AT_ONCE):
+            self.known.update(zip(new[i : i + AT_ONCE], self.align(new[i : i + AT_ONCE])))
         found = []
         for text, row in zip(texts, words):
             aligned = [self.known[w] for w in row]
             if None in aligned:  # the words don't tell, but the whole text does
-                aligned = [next(self.align([text])) or NOTHING]
+                aligned = [self.align([text])[0] or NOTHING]
             if not aligned or aligned == [NOTHING]:
                 found.append(NOTHING)
                 continue
