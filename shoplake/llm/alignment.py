@@ -36,12 +36,12 @@ from shoplake.llm.bpe import byte_letters, read_definition
 from shoplake.session import materialize
 
 #: Bytes of text in a block, unless a single text has more.
-BLOCK_BYTES = 4 << 20
-#: Words that a task remembers before it drops most of them, and the longest.
-REMEMBERED = 500_000
+BLOCK_BYTES = 2 << 20
+#: Words that a task remembers before it drops half of them, and the longest.
+REMEMBERED = 400_000
 REMEMBERED_LENGTH = 64
 #: Words that are encoded together.
-AT_ONCE = 8192
+AT_ONCE = 4096
 #: Marks a blank in the pieces of a sentencepiece model.
 BLANK = "▁"
 #: Where neither tokenizer can make a token across: a blank between two words.
@@ -121,13 +121,13 @@ class Aligner:
         place = np.append(np.flatnonzero((content & 0xC0) != 0x80), len(content))  # of each character
         text_ends = np.cumsum([len(w) for w in wholes])
         (a, n_a), (b, n_b) = flat(a_rows), flat(b_rows)
-        spans = np.array([span for x in ours for span in x.offsets]).T
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(x.offsets for x in ours)), dtype=np.int64).reshape(-1, 2).T
         spans = place[spans + np.repeat(np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]), n_a)]
         a_ends = token_ends(*spans, self.a.sizes[a])
-        # These spans are in bytes and leave out the blank before the text.
-        spans = np.array([(p.begin, p.end) for row in theirs for p in row]).T
-        spans = spans + np.repeat(np.append(0, text_ends[:-1]) + 1, n_b)
-        b_ends = token_ends(*spans, self.b.sizes[b])
+        # These spans are in bytes, leave out the blank before the text and begin
+        # where the one before ends.
+        ends = np.array([p.end for row in theirs for p in row]) + np.repeat(np.append(0, text_ends[:-1]) + 1, n_b)
+        b_ends = token_ends(np.append(0, ends[:-1]), ends, self.b.sizes[b])
 
         # Between two neighbouring ends of any side lies what two tokens share.
         ends = np.union1d(a_ends, b_ends)
@@ -150,7 +150,7 @@ class Aligner:
         for those which the tokens of a side don't give back exactly."""
         if len(self.known) > REMEMBERED:
             # Frequent words are mostly among the first that were met.
-            self.known = dict(islice(self.known.items(), REMEMBERED // 4))
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
         words = [self.split(text) if text else [] for text in texts]
         new = list(set(chain.from_iterable(words)).difference(self.known))
         for i in range(0, len(new), AT_ONCE):
