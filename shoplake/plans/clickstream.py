@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from shoplake.functions.text import normalize_code, normalize_term
 from shoplake.functions.timeparts import local_date, month_start
 from shoplake.operators.dedup import earliest_per_key
-from shoplake.operators.partitioned import PartitionedTable
 from shoplake.operators.ranking import discrete_percentiles
 from shoplake.operators.rules import apply_rules
 from shoplake.operators.sessions import (
@@ -787,70 +786,10 @@ def heavy_hitter_products_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Incremental maintenance of daily traffic metrics
+# Stored tables
 # --------------------------------------------------------------------------
 
 
-def touched_dates(all_events: DataFrame, new_events: DataFrame) -> DataFrame:
-    """Local dates whose traffic metrics change when ``new_events`` arrive.
-
-    New events change their own dates, and may extend or merge sessions: the
-    start dates of every session (after the arrival) that holds a new event,
-    and the start dates those sessions' events had before the arrival, are
-    touched too.  Adding events never splits a session, so this is exact.
-    """
-    new_ids = new_events.select("event_id").distinct()
-    before = all_events.join(new_ids, "event_id", "left_anti")
-    now = assign_sessions(all_events, gap_minutes=SESSION_GAP_MINUTES)
-    old = assign_sessions(before, gap_minutes=SESSION_GAP_MINUTES).select(
-        "event_id", F.col("session_start").alias("old_start")
-    )
-    hit = (
-        now.join(new_ids, "event_id", "left_semi")
-        .select("visitor_id", "session_start")
-        .distinct()
-    )
-    in_hit = now.join(hit, ["visitor_id", "session_start"], "left_semi")
-    dates = (
-        new_events.select(local_date("event_ts").alias("d"))
-        .unionByName(hit.select(local_date("session_start").alias("d")))
-        .unionByName(
-            in_hit.join(old, "event_id").select(local_date("old_start").alias("d"))
-        )
-    )
-    return dates.filter(F.col("d").isNotNull()).distinct()
-
-
-class DailyTrafficTable:
-    """Daily traffic metrics partitioned by event date, updated as rows arrive.
-
-    ``update`` recomputes only the dates an arrival touches (late rows
-    included) and replaces exactly those date partitions; its commit log
-    makes a repeated arrival batch a no-op.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = PartitionedTable(spark, root, "event_date")
-
-    def update(self, batch_id: str, all_events: DataFrame, new_events: DataFrame) -> bool:
-        dates = touched_dates(all_events, new_events).collect()
-        days = [r.d for r in dates]
-        scoped = all_events.filter(F.col("event_date").isin(days))
-        sessions = summarize_sessions(
-            assign_sessions(all_events, gap_minutes=SESSION_GAP_MINUTES)
-        ).filter(local_date("session_start").isin(days))
-        metrics = daily_traffic_report(scoped, sessions)
-        return self.table.replace_partitions(metrics, batch_id, days)
-
-    def read(self) -> DataFrame:
-        df = self.table.read()
-        if df is None:
-            raise RuntimeError("no arrival batch has been applied yet")
-        return df.select(
-            "event_date", "visitors", "events", "purchases", "sessions", "shoppers"
-        )
-
-
 def write_sessions(sessions: DataFrame, path: str) -> None:
     """Write the session table partitioned by local session date."""
     (

@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import collapse_spaces, nfc, normalize_email
+from shoplake.functions.text import collapse_spaces, nfc, normalize_email, normalize_term
 from shoplake.functions.timeparts import local_date
 from shoplake.operators.asof import lookup_version
+from shoplake.operators.conform import write_table
 from shoplake.operators.graph import connected_components, star_edges
 from shoplake.operators.ranking import global_rank
 from shoplake.operators.sessions import previous_in_key
 from shoplake.plans.warehouse import Warehouse, current_orders
+from shoplake.session import materialize
 from shoplake.sources.raw import Tables
 
 PROFILE_COLUMNS = ["email", "province_code", "tier", "marketing_opt_in"]
@@ -271,55 +273,25 @@ SHOPPERS_PER_BLOCK = 100_000
 
 
 class ShopperHistoryTable:
-    """The type-2 shopper history stored in blocks of neighbouring shopper ids.
+    """The type-2 shopper history at ``path``, in blocks of neighbouring ids.
 
-    A batch of profile changes (late ones included) rebuilds the versions of
-    exactly the shoppers it names from their complete change list, and
-    replaces only the blocks holding them.  Batch ids go to the commit log,
-    so a repeated batch is a no-op.
+    New profile changes, late ones included, rebuild the blocks of the shoppers
+    that they name from all changes, so a repeated batch gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        from shoplake.operators.partitioned import PartitionedTable
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
-        self.table = PartitionedTable(spark, root, "block")
-
-    @staticmethod
-    def _block():
-        return F.floor(F.col("shopper_id") / SHOPPERS_PER_BLOCK).cast("int")
-
-    def apply(
-        self,
-        batch_id: str,
-        shoppers: DataFrame,
-        all_updates: DataFrame,
-        new_updates: DataFrame,
-    ) -> bool:
+    def apply(self, shoppers: DataFrame, all_updates: DataFrame, new_updates: DataFrame) -> None:
         """``all_updates`` holds every profile change received so far,
         ``new_updates`` included."""
-        affected = new_updates.select("shopper_id").distinct()
-        rebuilt = shopper_history(
-            shoppers.join(affected, "shopper_id", "left_semi"),
-            all_updates.join(affected, "shopper_id", "left_semi"),
-        ).withColumn("block", self._block())
-        blocks = [r[0] for r in affected.select(self._block()).distinct().collect()]
-        current = self.table.read(only=blocks)
-        if current is None:
-            content = rebuilt
-        else:
-            content = current.join(affected, "shopper_id", "left_anti").unionByName(rebuilt)
-        return self.table.replace_partitions(content, batch_id, blocks)
+        block = F.floor(F.col("shopper_id") / SHOPPERS_PER_BLOCK).cast("int")
+        blocks = [row[0] for row in new_updates.select(block).distinct().collect()]
+        rebuilt = shopper_history(shoppers.filter(block.isin(blocks)), all_updates.filter(block.isin(blocks)))
+        write_table(rebuilt.withColumn("block", block), self.path, ["block"])
 
     def read(self) -> DataFrame:
-        df = self.table.read()
-        if df is None:
-            raise RuntimeError("no change batch has been applied yet")
-        return df.drop("block")
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Overwrite a dimension table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(self.path).drop("block")
 
 
 def build_dim_shopper_scd2(spark: SparkSession, base: str) -> DataFrame:
@@ -626,3 +598,63 @@ def duplicate_listings_report(products: DataFrame) -> DataFrame:
 def duplicate_product_listings(spark: SparkSession, base: str) -> DataFrame:
     """Catalog listings that are the same product."""
     return duplicate_listings_report(Tables(spark, base).products)
+
+
+def _member(json: str, name: str, kind: str) -> Column:
+    """Member ``name`` of a JSON object if its value is of this variant type."""
+    value = F.try_variant_get(F.try_parse_json(json), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) == kind, value.cast(kind))
+
+
+def product_dimension(products: DataFrame, history: DataFrame) -> DataFrame:
+    """One clean row per product, with the price of its last price version."""
+    prices = history.filter("valid_to is null").select("product_id", F.col("effective_price").alias("current_price"))
+    levels = F.transform(F.split("category_path", " > "), F.trim)
+    return products.join(prices, "product_id", "left").select(
+        "product_id",
+        "sku",
+        nfc(collapse_spaces("product_name")).alias("product_name"),
+        normalize_term("brand").alias("brand"),
+        levels.alias("category_levels"),
+        "current_price",
+        "unit_cost",
+        _member("attributes", "color", "STRING").alias("color"),
+        _member("attributes", "size", "STRING").alias("size"),
+        _member("attributes", "weight_g", "BIGINT").alias("weight_g"),
+        "launched_on",
+        "is_active",
+    )
+
+
+def build_dim_product(spark: SparkSession, base: str) -> DataFrame:
+    """The product dimension, as written to a new table."""
+    t = Tables(spark, base)
+    return materialize(product_dimension(t.products, price_history(t.products, t.price_changes)), "dim-product")
+
+
+def province_dimension(provinces: DataFrame, *codes: DataFrame) -> DataFrame:
+    """One row per province code in ``provinces`` or in any of ``codes``, frames
+    of one column each, so that every reference finds a row.  Null is 'unknown'."""
+    unknown = F.lit("unknown")
+    used = provinces.select("province_code")
+    for frame in codes:
+        used = used.union(frame.distinct())
+    used = used.select(F.coalesce("province_code", unknown).alias("province_code")).distinct()
+    known = F.broadcast(provinces.withColumn("is_known", F.lit(True)))  # a fixed table of 63 rows
+    return used.join(known, "province_code", "left").select(
+        "province_code",
+        F.coalesce("province_name", unknown).alias("province_name"),
+        F.coalesce("area", unknown).alias("area"),
+        "is_city",
+        "population_k",
+        F.coalesce("is_known", F.lit(False)).alias("is_known"),
+    )
+
+
+def build_dim_province(spark: SparkSession, base: str) -> DataFrame:
+    """The province dimension, as written to a new table."""
+    t = Tables(spark, base)
+    found = province_dimension(
+        t.provinces, t.shop_orders.select("ship_province_code"), t.shipments.select("ship_province_code"),
+        t.shoppers.select("province_code"), t.profile_updates.select("province_code"))
+    return materialize(found, "dim-province")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shoplake.functions.timeparts import local_date, month_start
-from shoplake.operators.partitioned import PartitionedTable
-from shoplake.session import stage
+from shoplake.operators.conform import replace_partitions, write_table
 from shoplake.plans import warehouse as wh_mod
 from shoplake.plans.warehouse import (
     FACT_ORDERS_COLUMNS,
@@ -17,6 +15,7 @@ from shoplake.plans.warehouse import (
     UPSERT_ORDER_COLUMNS,
     Warehouse,
 )
+from shoplake.session import materialize
 
 # --------------------------------------------------------------------------
 # Current-state orders
@@ -84,29 +83,9 @@ def load_fact_orders(spark: SparkSession, base: str) -> DataFrame:
     return Warehouse(spark, base).fact_orders.select(*FACT_ORDERS_COLUMNS)
 
 
-def write_fact_sales(fact: DataFrame, path: str) -> None:
-    """Write the sales fact partitioned by order month."""
-    (
-        fact.withColumn("order_month", month_start("order_date"))
-        .hint("rebalance", "order_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_month")
-        .parquet(path)
-    )
-
-
-def write_fact_orders(fact: DataFrame, path: str) -> None:
-    """Write the order fact partitioned by order month."""
-    (
-        fact.select(*FACT_ORDERS_COLUMNS)
-        .withColumn("order_month", month_start("order_date"))
-        .hint("rebalance", "order_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_month")
-        .parquet(path)
-    )
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Write a fact with an ``order_date`` in partitions of its month."""
+    write_table(fact.withColumn("order_month", month_start("order_date")), path, ["order_month"])
 
 
 def unmatched_lines(order_lines: DataFrame, shop_orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -129,67 +108,56 @@ def unmatched_lines(order_lines: DataFrame, shop_orders: DataFrame, products: Da
 
 
 class IncrementalSalesFact:
-    """The sales fact kept current by applying batches of order/line changes.
-
-    Applying a batch recomputes every order the batch names from all change
-    rows seen so far (the feed archive up to and including the batch) and
-    replaces the month partitions that held or now hold those orders;
-    partitions left empty drop out of the table.  Committed batch ids are in
-    the table's commit log: a replayed batch changes nothing and a restart
-    resumes after the last committed batch.  Each batch costs one small read
-    of the months of its orders and one write.
+    """The sales fact kept current by applying batches of order and line changes.
+
+    A batch can change the months that any version of its orders names.  These
+    months are recomputed from all changes seen so far and overwritten, so an
+    order may move to another month or go, and a month may become empty.  A list
+    of applied batches lets a restart go on after the last one; a batch that was
+    stopped before it was listed is applied again, with the same result.
     """
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame, fx_rates: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.table = PartitionedTable(spark, f"{self.root}/fact", "order_month")
-        # Reference tables are fixed during a run: materialize the bounded
-        # daily rate table and the product keys once for all batches.
-        tag = uuid.uuid4().hex[:8]
-        self.rates = stage(wh_mod.daily_rates(fx_rates), f"{self.root}/_ref/rates-{tag}")
-        self.last_rate_day = self.rates.agg(F.max("last_day")).collect()[0][0]
-        self.product_keys = stage(
-            products.select("product_id").distinct(), f"{self.root}/_ref/products-{tag}"
-        )
+        self.spark, self.root = spark, root.rstrip("/")
+        # Reference tables are fixed during a run: write the bounded daily rate
+        # table and the product keys once for all batches.
+        self.rates = materialize(wh_mod.daily_rates(fx_rates), "rates")
+        self.last_rate_day = self.rates.agg(F.max("last_day")).first()[0]
+        self.product_keys = materialize(products.select("product_id").distinct(), "product-keys")
+
+    def applied(self) -> list[str]:
+        try:
+            return sorted(row.value for row in self.spark.read.text(f"{self.root}/applied").collect())
+        except AnalysisException:  # no batch yet
+            return []
 
     def apply(
-        self,
-        batch: str,
-        orders: DataFrame,
-        lines: DataFrame,
-        seen_orders: DataFrame,
-        seen_lines: DataFrame,
+        self, batch: str, orders: DataFrame, lines: DataFrame, seen_orders: DataFrame, seen_lines: DataFrame
     ) -> bool:
-        """Apply one batch; returns False if it was already committed.
+        """Apply one batch; returns False if it is already in the table.
 
-        ``orders``/``lines`` are the batch's change rows; ``seen_orders`` and
+        ``orders`` and ``lines`` are its change rows; ``seen_orders`` and
         ``seen_lines`` all change rows received so far, the batch included.
         """
-        if batch in self.table.committed_batches():
+        if batch in self.applied():
             return False
         touched = orders.select("order_id").unionByName(lines.select("order_id")).distinct()
-        changed = seen_orders.join(touched, "order_id", "left_semi")
-        # An order was, is or will be in a month that one of its changes names.
         month = month_start(local_date("order_ts"))
-        months = [r[0] for r in changed.select(month).distinct().collect()]
-        content = wh_mod.fact_sales_columns(
-            wh_mod.sale_lines(
-                wh_mod.current_orders(changed),
-                wh_mod.current_lines(seen_lines.join(touched, "order_id", "left_semi")),
+        months = [row[0] for row in seen_orders.join(touched, "order_id", "left_semi").select(month).distinct().collect()]
+        if months:
+            ids = seen_orders.filter(month.isin(months)).select("order_id").distinct()
+            sales = wh_mod.sale_lines(
+                wh_mod.current_orders(seen_orders.join(ids, "order_id", "left_semi")),
+                wh_mod.current_lines(seen_lines.join(ids, "order_id", "left_semi")),
                 self.product_keys,
                 None,
                 rates=self.rates,
                 last_rate_day=self.last_rate_day,
             )
-        ).withColumn("order_month", month_start("order_date"))
-        old = self.table.read(only=months)
-        if old is not None:
-            content = old.join(touched, "order_id", "left_anti").unionByName(content)
-        return self.table.replace_partitions(content, batch, months)
+            content = wh_mod.fact_sales_columns(sales).withColumn("order_month", month_start("order_date"))
+            replace_partitions(content.filter(F.col("order_month").isin(months)), f"{self.root}/fact", "order_month", months)
+        self.spark.createDataFrame([(batch,)], "value string").coalesce(1).write.mode("append").text(f"{self.root}/applied")
+        return True
 
     def read(self) -> DataFrame:
-        df = self.table.read()
-        if df is None:
-            raise RuntimeError("no batch has been committed yet")
-        return df.select(*FACT_SALES_COLUMNS)
+        return self.spark.read.parquet(f"{self.root}/fact").select(*FACT_SALES_COLUMNS)

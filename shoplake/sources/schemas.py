@@ -139,6 +139,21 @@ PAYMENTS = _schema(
     ("chargeback", BooleanType()),
 )
 
+INSTALLMENT_PAYMENTS = _schema(
+    ("charge_id", LongType()),
+    ("order_id", LongType()),
+    ("installment_no", IntegerType()),
+    ("attempt_ts", TimestampType()),
+    ("method", StringType()),
+    ("amount", TOTAL),
+    ("currency", StringType()),
+    ("outcome", StringType()),
+    ("card_country", StringType()),
+    ("ip_country", StringType()),
+    ("device_fp", StringType()),
+    ("chargeback", BooleanType()),
+)
+
 SHIPMENTS = _schema(
     ("shipment_id", LongType()),
     ("order_id", LongType()),
@@ -176,6 +191,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "products": PRODUCTS,
     "price_changes": PRICE_CHANGES,
     "payments": PAYMENTS,
+    "installment_payments": INSTALLMENT_PAYMENTS,
     "shipments": SHIPMENTS,
     "provinces": PROVINCES,
     "fx_rates": FX_RATES,

@@ -1,29 +1,22 @@
 """Streaming order upserts and live status counts.
 
 The order change feed arrives as files in arrival order; a change may arrive
-after a newer change of the same order.  Each micro-batch is merged into a
-current-state table stored in blocks of neighbouring order ids; only the blocks
-a micro-batch touches, mostly those of recent orders, are rewritten.  The commit log of the table records
-the micro-batch id, so a replayed micro-batch is skipped and a restart
-resumes after the last committed one.
-
-Status counts are maintained from the same merge: the old state of the
-touched orders is subtracted and the new state added, and the resulting
-counts (one row per status) travel in the same commit record as the data,
-so counts and table can never disagree after a failure.
+after a newer change of the same order.  Each micro-batch keeps its changes under
+its own id and then rebuilds the blocks of neighbouring order ids that it touches,
+mostly those of recent orders, from all their changes.  So a micro-batch that is
+repeated after a failure gives the same table.  Status counts are kept for each
+block and rebuilt with it.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import normalize_code
-from shoplake.operators.partitioned import PartitionedTable
-from shoplake.plans.warehouse import UPSERT_ORDER_COLUMNS
+from shoplake.operators.conform import write_table
+from shoplake.plans.warehouse import UPSERT_ORDER_COLUMNS, upsert_orders
 from shoplake.sources.schemas import SHOP_ORDERS
+from shoplake.streaming.sinks import EpochTable
 
 #: Order ids grow with time, so a block holds orders of about the same age.
 ORDERS_PER_BLOCK = 250_000
@@ -42,105 +35,35 @@ def _block():
     return F.floor(F.col("order_id") / ORDERS_PER_BLOCK).cast("int")
 
 
-def merge_into_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """New state rows of the orders named in ``batch``.
-
-    ``state`` holds current rows with their seen change list ``changes``
-    (array of (source_lsn, updated_at)); the merge keeps the greatest
-    ``(updated_at, source_lsn)`` image and the union of changes, so it is
-    idempotent and independent of arrival order.
-    """
-    touched = batch.select("order_id").distinct()
-    incoming = batch.select(
-        *UPSERT_ORDER_COLUMNS,
-        F.array(F.struct("source_lsn", "updated_at")).alias("changes"),
-    )
-    if state is not None:
-        prior = state.join(touched, "order_id", "left_semi").select(
-            *UPSERT_ORDER_COLUMNS, "changes"
-        )
-        incoming = incoming.unionByName(prior)
-    image = F.struct(*[F.col(c) for c in UPSERT_ORDER_COLUMNS])
-    merged = incoming.groupBy("order_id").agg(
-        F.max_by(image, F.struct("updated_at", "source_lsn")).alias("img"),
-        F.array_distinct(F.flatten(F.collect_list("changes"))).alias("changes"),
-    )
-    return merged.select(
-        *[
-            F.col(f"img.{c}").alias(c) if c != "order_id" else F.col("order_id")
-            for c in UPSERT_ORDER_COLUMNS
-        ],
-        F.array_min(F.transform("changes", lambda x: x["updated_at"])).alias("first_seen_at"),
-        F.size(F.array_distinct(F.transform("changes", lambda x: x["source_lsn"])))
-        .cast("bigint")
-        .alias("versions"),
-        "changes",
-    ).withColumn("status", normalize_code("status")).withColumn("block", _block())
-
-
 class OrderUpserts:
     """``foreachBatch`` writer keeping the current-state order table."""
 
-    def __init__(self, spark: SparkSession, table_root: str):
-        self.spark = spark
-        self.table = PartitionedTable(spark, table_root, "block")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.changes = EpochTable(spark, f"{root}/changes", ["block"])
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        name = f"epoch-{epoch_id}"
-        if name in self.table.committed_batches():
+        self.changes.write(batch.withColumn("block", _block()), epoch_id)
+        blocks = [row[0] for row in batch.select(_block()).distinct().collect()]
+        if not blocks:
             return
-        blocks = [r[0] for r in batch.select(_block()).distinct().collect()]
-        current = self.table.read(only=blocks)
-        fresh = merge_into_state(current, batch)
-        if current is None:
-            content = fresh
-        else:
-            content = current.join(
-                fresh.select("order_id"), "order_id", "left_anti"
-            ).unionByName(fresh)
-        extra = self._counts_after(current, fresh)
-        self.table.replace_partitions(content, name, blocks, extra=extra)
-
-    def _counts_after(self, current: DataFrame | None, fresh: DataFrame) -> dict:
-        """Status counts after this batch, from the previous counts plus deltas."""
-        last = self.table.last_commit()
-        counts = {
-            k: [v[0], Decimal(v[1])]
-            for k, v in ((last or {}).get("extra", {}).get("counts", {}) or {}).items()
-        }
-        deltas = fresh.select("status", F.lit(1).alias("d"), F.col("order_total").alias("t"))
-        if current is not None:
-            old = current.join(fresh.select("order_id"), "order_id", "left_semi").select(
-                "status", F.lit(-1).alias("d"), (-F.col("order_total")).alias("t")
-            )
-            deltas = deltas.unionByName(old)
-        rows = (
-            deltas.groupBy("status")
-            .agg(F.sum("d").alias("d"), F.sum("t").alias("t"))
-            .collect()
-        )
-        for r in rows:
-            key = r.status if r.status is not None else "\u0000null"
-            n, total = counts.get(key, [0, Decimal(0)])
-            counts[key] = [n + int(r.d), total + (r.t if r.t is not None else Decimal(0))]
-        return {"counts": {k: [v[0], str(v[1])] for k, v in counts.items() if v[0] != 0}}
+        seen = self.changes.read_before(epoch_id + 1).filter(F.col("block").isin(blocks))
+        write_table(upsert_orders(seen).withColumn("block", _block()), f"{self.root}/orders", ["block"])
+        rebuilt = self._table("orders").filter(F.col("block").isin(blocks))
+        counts = rebuilt.groupBy("block", "status").agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("total"))
+        write_table(counts, f"{self.root}/counts", ["block"])
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
 
     def read(self) -> DataFrame:
-        df = self.table.read()
-        if df is None:
-            raise RuntimeError("no micro-batch has been committed yet")
-        return df.select(*STATE_COLUMNS)
+        return self._table("orders").select(*STATE_COLUMNS)
 
     def status_counts(self) -> DataFrame:
         """One row per current status: orders and summed order totals."""
-        last = self.table.last_commit() or {}
-        counts = last.get("extra", {}).get("counts", {})
-        rows = [
-            (None if k == "\u0000null" else k, int(v[0]), Decimal(v[1]))
-            for k, v in counts.items()
-        ]
-        return self.spark.createDataFrame(
-            rows, "status string, orders bigint, order_total_sum decimal(38,2)"
+        return self._table("counts").groupBy("status").agg(
+            F.sum("orders").cast("bigint").alias("orders"),
+            F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,2)").alias("order_total_sum"),
         )
 
 

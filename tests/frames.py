@@ -17,6 +17,7 @@ RAW_TABLES = [
     "products",
     "price_changes",
     "payments",
+    "installment_payments",
     "shipments",
     "provinces",
     "fx_rates",

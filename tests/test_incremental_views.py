@@ -1,13 +1,15 @@
 """Incrementally maintained views equal their full recomputation."""
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplake.plans.clickstream import Clicks, DailyTrafficTable, daily_traffic_report
 from shoplake.plans.dims import ShopperHistoryTable, shopper_history
+from shoplake.plans.traffic import TrafficTable
 from shoplake.sources.raw import Tables
+from shoplake.sources.schemas import WEB_EVENTS
 
 
 def _folder(spark, name):
@@ -18,18 +20,27 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_daily_traffic_recomputes_touched_dates(spark, tiny):
-    c = Clicks(spark, tiny)
-    events = c.events
-    # Arrival order is received_ts; late events land in later batches.
-    arrivals = events.withColumn("__b", F.ntile(4).over(Window.orderBy("received_ts", "event_id")))
-    table = DailyTrafficTable(spark, _folder(spark, "traffic"))
-    for b in range(1, 5):
-        so_far = arrivals.filter(F.col("__b") <= b).drop("__b")
-        new = arrivals.filter(F.col("__b") == b).drop("__b")
-        assert table.update(f"b{b}", so_far, new)
-    assert not table.update("b4", events, arrivals.filter(F.col("__b") == 4).drop("__b"))
-    assert _same(table.read(), daily_traffic_report(events, c.sessions))
+def test_traffic_recomputes_only_what_late_events_change(spark):
+    """Made-up events: a late one joins two sessions across midnight."""
+    midnight = dt.datetime(2025, 3, 1, 17, tzinfo=dt.timezone.utc)  # local time is seven hours ahead
+
+    def rows(*events):
+        made = [(i, who, None, midnight + dt.timedelta(minutes=m), midnight + dt.timedelta(days=day), kind) + (None,) * 10
+                for i, who, m, day, kind in events]
+        return spark.createDataFrame(made, WEB_EVENTS)
+
+    first = rows((1, "v", -20, 1, "search"), (2, "v", 25, 1, "purchase"), (3, "v", 3000, 1, "search"), (4, "w", 5, 1, "odd"))
+    late = rows((5, "v", 5, 3, "search"), (2, "v", 25, 3, "purchase"))
+    table = TrafficTable(spark, _folder(spark, "traffic"))
+    one, two, three = (dt.date(2025, 3, d) for d in (1, 2, 3))
+    assert table.apply(0, first) == [one, two, three + dt.timedelta(days=1)]
+    before = {r.event_date: r for r in table.read().collect()}
+    assert (before[two].sessions, before[two].updates) == (1, 1)
+    for _ in range(2):
+        assert table.apply(1, late) == [two]
+        after = {r.event_date: tuple(r)[1:] for r in table.read().collect()}
+        assert after[two] == (1, 2, 1, 0, 0, 2, dt.date(2025, 3, 4))
+        assert after[one] == tuple(before[one])[1:]
 
 
 def test_shopper_history_rebuilds_late_changes(spark, tiny):
@@ -40,13 +51,10 @@ def test_shopper_history_rebuilds_late_changes(spark, tiny):
     table = ShopperHistoryTable(spark, _folder(spark, "history"))
     for b in range(1, 4):
         table.apply(
-            f"b{b}",
             t.shoppers,
             ordered.filter(F.col("__b") <= b).drop("__b"),
             ordered.filter(F.col("__b") == b).drop("__b"),
         )
     full = shopper_history(t.shoppers, updates)
     got = table.read()
-    # Shoppers without any update keep no rebuilt history here; compare those with one.
-    with_updates = full.join(updates.select("shopper_id").distinct(), "shopper_id", "left_semi")
-    assert _same(got, with_updates)
+    assert _same(got, full)

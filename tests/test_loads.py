@@ -5,7 +5,7 @@ import random
 import uuid
 from decimal import Decimal
 
-from shoplake.operators.partitioned import PartitionedTable
+from shoplake.operators.conform import replace_partitions
 from shoplake.plans import warehouse as wh
 from shoplake.plans.loads import IncrementalSalesFact, merge_order_changes
 from shoplake.sources.raw import Tables
@@ -29,40 +29,15 @@ def _line(oid, no, qty, lsn, updated, status="ok", product=1):
     return (oid, no, product, qty, Decimal("50.00"), None, Decimal("0.10"), status, updated, lsn)
 
 
-def test_partitioned_table_replay_and_emptied_partition(spark):
-    t = PartitionedTable(spark, _root(spark), "p")
-    a = spark.createDataFrame([(1, "x"), (2, "y")], "v int, p string")
-    assert t.replace_partitions(a, "b1", ["x", "y"])
-    assert not t.replace_partitions(a, "b1", ["x", "y"])
-    # Batch 2 moves the row of partition y away, leaving y empty.
-    b = spark.createDataFrame([(2, "z")], "v int, p string")
-    assert t.replace_partitions(b, "b2", ["y", "z"])
-    assert sorted((r.v, r.p) for r in t.read().collect()) == [(1, "x"), (2, "z")]
-    reopened = PartitionedTable(spark, t.root, "p")
-    assert reopened.committed_batches() == ["b1", "b2"]
-
-
-def test_failed_batch_leaves_the_table_unchanged(spark, monkeypatch):
-    t = PartitionedTable(spark, _root(spark), "version")
-    a = spark.createDataFrame([(1, "x"), (2, None)], "v int, version string")
-    assert t.replace_partitions(a, "b1", ["x", None], extra={"n": 2})
-
-    def crash(entry):
-        raise OSError("stopped before the commit")
-
-    b = spark.createDataFrame([(3, "x")], "v int, version string")
-    with monkeypatch.context() as m:
-        m.setattr(t, "_append_commit", crash)
-        try:
-            t.replace_partitions(b, "b2", ["x"], extra={"n": 5})
-        except OSError:
-            pass
-    again = PartitionedTable(spark, t.root, "version")
-    assert sorted(r.v for r in again.read().collect()) == [1, 2]
-    assert again.last_commit()["extra"] == {"n": 2}
-    assert again.replace_partitions(b, "b2", ["x"])
-    assert sorted((r.v, r.version) for r in again.read().collect()) == [(2, None), (3, "x")]
-    assert [r.v for r in again.read(only=[None]).collect()] == [2]
+def test_replaced_and_emptied_partitions(spark):
+    path = _root(spark)
+    rows = lambda: sorted(((r.v, r.p) for r in spark.read.schema("v int, p string").parquet(path).collect()), key=str)
+    make = lambda *values: spark.createDataFrame(values, "v int, p string")
+    replace_partitions(make((1, "x"), (2, "y"), (3, None)), path, "p", ["x", "y", None])
+    assert rows() == [(1, "x"), (2, "y"), (3, None)]
+    for _ in range(2):  # the row of y moves away, and so does the one without a partition value
+        replace_partitions(make((2, "z"), (3, "z")), path, "p", ["y", "z", None])
+        assert rows() == [(1, "x"), (2, "z"), (3, "z")]
 
 
 def test_incremental_fact_equals_rebuild(spark, tiny):
@@ -110,7 +85,7 @@ def test_incremental_fact_equals_rebuild(spark, tiny):
     assert sorted((r.order_id, r.line_no, r.qty) for r in got.collect()) == [(1, 1, 3), (3, 1, 1)]
     # A new handle on the same folder resumes after the last committed batch.
     again = IncrementalSalesFact(spark, fact.root, products, t.fx_rates)
-    assert again.table.committed_batches() == ["b0", "b1", "b2", "b3"]
+    assert again.applied() == ["b0", "b1", "b2", "b3"]
 
 
 def test_order_merge_is_order_independent(spark, tiny):
