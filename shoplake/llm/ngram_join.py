@@ -33,11 +33,13 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.batches import parts
 from shoplake.llm.shingles import mixed, shingle_sets
-from shoplake.operators.graph import connected_components, star_edges
+from shoplake.operators.graph import connected_components
 from shoplake.session import materialize
 
-#: Nodes of a cluster that one task compares, and those that all its blocks share.
+#: Nodes that are compared at once, and their n-grams together, unless one has more.
 BLOCK = 1000
+BLOCK_GRAMS = 1 << 20
+#: Nodes of a large cluster that all its blocks share.
 SHARED = 64
 #: Segment hashes that one task groups.
 SEGMENTS_PER_TASK = 1 << 17
@@ -143,8 +145,8 @@ class InvertedLists:
         if not often:
             return others[:0]
         docs, shared = np.array(often).T
-        if len(long):
-            probes = long[:, None] * len(self.sets) + docs[None, :]
+        for part in np.array_split(long, 1 + len(long) * len(docs) // BLOCK_GRAMS):
+            probes = part[:, None] * len(self.sets) + docs[None, :]
             at = np.minimum(np.searchsorted(self.places, probes), len(self.places) - 1)
             shared = shared + (self.places[at] == probes).sum(axis=0)
         return docs[100 * shared >= self.percent * (size + self.sizes[docs] - shared)]
@@ -220,7 +222,9 @@ def candidate_groups(docs: DataFrame, words: int, percent: int, tasks: int) -> D
 def candidate_links(groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """``src`` and ``dst`` that connect all nodes of a group which may be similar.
 
-    Groups of over ``BLOCK`` nodes are connected as a whole."""
+    Many different texts may have a common phrase.  A group of more than ``BLOCK``
+    nodes is split by size, since similar sets lie in the same size class or in
+    neighbouring ones, and further into blocks of which any two meet once."""
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -236,15 +240,25 @@ def candidate_links(groups: DataFrame, nodes: DataFrame, percent: int) -> DataFr
             found += [(own[i], own[j]) for i, j in connect(count, near, np.arange(count), np.ones(count, dtype=bool))]
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
-    small = groups.where(F.col("n") <= BLOCK).join(nodes, "node")
+    sized = groups.join(nodes, "node")
+    classes = F.floor(F.log("size") / log(100 / percent))
+    large = sized.where(F.col("n") > BLOCK).withColumn("class", F.explode(F.array(classes, classes - 1)))
+    counts = large.groupBy("members", "class").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    slot = F.pmod(F.xxhash64("node"), "blocks")
+    pair = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.xxhash64(
+        "members", "class", F.least(slot, other), F.greatest(slot, other)))
+    large = large.join(counts, ["members", "class"]).withColumn("members", F.explode(pair))
+    columns = ["members", "node", "size", "bits"]
     task = F.pmod(F.col("members"), F.lit(4 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    links = small.withColumn("task", task).groupBy("task").applyInPandas(compared, "src long, dst long")
-    return links.unionByName(star_edges(groups.where(F.col("n") > BLOCK), ["members"], "node")).distinct()
+    blocks = sized.where(F.col("n") <= BLOCK).select(columns).unionByName(large.select(columns))
+    return blocks.withColumn("task", task).groupBy("task").applyInPandas(compared, "src long, dst long").distinct()
 
 
 def search(members: DataFrame, percent: int) -> DataFrame:
     """``src`` and ``dst`` that connect the similar nodes of each ``block``.
 
+    Small blocks are searched together, as many as have ``BLOCK_GRAMS`` n-grams.
+
     ``members``: block, node, label (equal for nodes known to be connected),
     asks (whether to search for it) and grams (its set)."""
 
@@ -257,7 +271,8 @@ def search(members: DataFrame, percent: int) -> DataFrame:
             found += [(own[i], own[j]) for i, j in connect(len(group), lists.similar, label, group.asks.to_numpy())]
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
-    task = F.pmod(F.col("block"), F.lit(8 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    grams = members.agg(F.sum(F.octet_length("grams"))).first()[0] or 0
+    task = F.pmod(F.xxhash64("block"), F.lit(1 + grams // (8 * BLOCK_GRAMS)))
     return members.withColumn("task", task).groupBy("task").applyInPandas(searched, "src long, dst long")
 
 
@@ -296,8 +311,9 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
     groups = materialize(candidate_groups(docs, words, percent, 1 + total // (3 * SEGMENTS_PER_TASK)), "candidates")
     clusters = connected_components(candidate_links(groups, nodes.select("node", "size", "bits"), percent))
 
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = nodes.select("node", "doc").join(clusters, "node").join(blocks, "component")
+    placed = nodes.select("node", "doc", "size").join(clusters, "node")
+    needed = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_GRAMS)
+    placed = placed.join(placed.groupBy("component").agg(F.ceil(needed).alias("blocks")), "component").drop("size")
     members = materialize(cluster_sets(docs, placed, words).withColumn("label", F.col("node")), "clusters")
     slot = F.pmod(F.xxhash64("node"), F.col("blocks"))
     all_slots = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)

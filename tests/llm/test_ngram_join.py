@@ -44,6 +44,7 @@ def made_up_texts(rng, groups, passage):
 @pytest.mark.parametrize("block", [1000, 40])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "BLOCK", block)
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 50 * block)
     monkeypatch.setattr(ngram_join, "SHARED", 5)
     rng = random.Random(11)
     texts = made_up_texts(rng, 60, [f"p{i}" for i in range(30)])
