@@ -76,6 +76,7 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.compatible_pairs: dict[tuple[int, int], bool] = {}
         self.words = _Words(self)
+        self.known_pieces = _Pieces(self)
 
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.added = added
@@ -140,8 +141,7 @@ class ByteBpe:
 
     def encode_exactly(self, text: str) -> bytes:
         """Ids of a text without special tokens, as 32-bit integers."""
-        found = [t for piece, _ in self.pieces(text) for t in self.encode_piece(piece)]
-        return self.ids[found].tobytes() if found else b""
+        return b"".join([self.known_pieces[piece] for piece, _ in self.pieces(text)])
 
     def encode(self, text: str) -> np.ndarray:
         if self.split_added and any(token in text for token in self.added):
@@ -168,6 +168,22 @@ class ByteBpe:
         return self.table[at].tobytes().decode("utf-8", errors="replace")
 
 
+class _Pieces(dict):
+    """Ids of pieces.  Many words differ only in what stands around a piece."""
+
+    def __init__(self, bpe: ByteBpe):
+        super().__init__()
+        self.bpe = bpe
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        ids = self.bpe.ids[self.bpe.encode_piece(piece)].tobytes()
+        if len(piece) < 64:
+            self[piece] = ids
+        return ids
+
+
 class _Words(dict):
     """Ids of words after a space.  None for those that begin with white space,
     which may belong to one piece with what stands before."""
