@@ -312,13 +312,15 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
     clusters = connected_components(candidate_links(groups, nodes.select("node", "size", "bits"), percent))
 
     placed = nodes.select("node", "doc", "size").join(clusters, "node")
-    needed = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_GRAMS)
-    placed = placed.join(placed.groupBy("component").agg(F.ceil(needed).alias("blocks")), "component").drop("size")
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_GRAMS))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("count"), needed.alias("blocks"))
+    placed = placed.join(sizes, "component").drop("size")
     members = materialize(cluster_sets(docs, placed, words).withColumn("label", F.col("node")), "clusters")
     slot = F.pmod(F.xxhash64("node"), F.col("blocks"))
     all_slots = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     block = F.xxhash64("component", "slot").alias("block")
-    is_shared = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * BLOCK) < SHARED
+    shared = F.least(F.lit(SHARED), F.ceil(F.col("count") / F.col("blocks")))  # a block at most doubles
+    is_shared = F.pmod(F.xxhash64("node", F.lit(1)), "count") < shared
     columns = [block, "node", "label", "asks", "grams"]
     first = members.withColumn("asks", F.lit(True)).withColumn(
         "slot", F.explode(F.when((F.col("blocks") > 1) & is_shared, all_slots).otherwise(F.array(slot))))
@@ -328,8 +330,8 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
     if large.limit(1).count():
         known = connected_components(links).withColumnRenamed("component", "found")
         large = large.join(known, "node", "left").withColumn("label", F.coalesce("found", "node")).drop("found")
-        counts = large.groupBy("component", "label").count()
-        main = counts.groupBy("component").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+        counts = large.groupBy("component", "label").agg(F.count("*").alias("n"))
+        main = counts.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
         large = large.join(main, "component").withColumn("asks", F.col("label") != F.col("main"))
         again = large.withColumn("slot", F.explode(F.when(F.col("asks"), all_slots).otherwise(F.array(slot))))
         links = links.unionByName(materialize(search(again.select(*columns), percent), "links"))
