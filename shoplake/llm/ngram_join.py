@@ -43,8 +43,8 @@ BLOCK_GRAMS = 1 << 20
 SHARED = 64
 #: Segment hashes that one task groups.
 SEGMENTS_PER_TASK = 1 << 17
-#: Words of 64 bits in the bitmap of a set.
-BITMAP_WORDS = 8
+#: Bits in the bitmap of a small set.
+LEAST_BITS = 512
 #: Sizes of sets that are segmented alike lie within this factor.
 SIZE_STEP = 1.6
 
@@ -60,12 +60,21 @@ def node_of(grams: np.ndarray) -> int:
 
 
 def bitmap(grams: np.ndarray) -> bytes:
-    """For each of 512 groups of n-grams, whether the set has an odd number of
-    them.  Two bitmaps differ in no more bits than their sets in n-grams."""
-    odd = np.bincount((grams >> np.uint64(7)) % np.uint64(64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS) & 1
+    """For each of some groups of n-grams, whether the set has an odd number of
+    them.  Two bitmaps differ in no more bits than their sets in n-grams.
+
+    There are at least as many groups as n-grams, a power of two."""
+    bits = max(LEAST_BITS, 1 << int(len(grams)).bit_length())
+    odd = np.bincount((grams >> np.uint64(7)) % np.uint64(bits), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def same_length(bitmaps: list[bytes]) -> np.ndarray:
+    """``bitmaps`` as rows of 64-bit words, longer ones folded to the shortest."""
+    words = min(map(len, bitmaps)) // 8
+    return np.array([np.bitwise_xor.reduce(np.frombuffer(b, dtype=np.uint64).reshape(-1, words), axis=0) for b in bitmaps])
+
+
 def segment_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which any two similar sets share at least one.
 
@@ -228,16 +237,20 @@ def candidate_links(groups: DataFrame, nodes: DataFrame, percent: int) -> DataFr
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
+        rows["class"] = np.floor(np.log(rows["size"]) / log(100 / percent))
         for _, group in rows.groupby("members"):
-            bits = np.frombuffer(b"".join(group.bits), dtype=np.uint64).reshape(len(group), BITMAP_WORDS)
-            sizes, own = group["size"].to_numpy(), group.node.to_numpy()
-
-            def near(i: int, others: np.ndarray, bits=bits, sizes=sizes) -> np.ndarray:
-                differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
-                return others[differ <= most_apart(sizes[others] + sizes[i], percent)]
-
-            count = len(group)
-            found += [(own[i], own[j]) for i, j in connect(count, near, np.arange(count), np.ones(count, dtype=bool))]
+            for c in group["class"].unique():
+                near_size = group[(group["class"] == c) | (group["class"] == c + 1)]
+                count, own, sizes = len(near_size), near_size.node.to_numpy(), near_size["size"].to_numpy()
+                if count < 2:
+                    continue
+                bits = same_length(near_size.bits.tolist())
+
+                def near(i: int, others: np.ndarray, bits=bits, sizes=sizes) -> np.ndarray:
+                    differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
+                    return others[differ <= most_apart(sizes[others] + sizes[i], percent)]
+
+                found += [(own[i], own[j]) for i, j in connect(count, near, np.arange(count), np.ones(count, dtype=bool))]
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
     sized = groups.join(nodes, "node")
