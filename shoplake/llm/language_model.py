@@ -3,10 +3,10 @@
 Texts are sequences of subword ids between two end tokens.  Attention over the
 ids before a token predicts the token's class; counts of the whole training
 corpus say which token of the class follows the previous one.  The attention is
-trained on all texts: in each round every task trains a copy of the model on its
-own rows, and the copies are averaged.  Texts are cut into overlapping windows,
-in which only the second half is scored, so each token is scored once and sees
-at least ``HALF`` tokens before it, where there are so many.
+trained on all texts: every task trains a copy of the model on its own rows, in
+windows without overlap, and the copies are averaged.  For scoring, texts are cut
+into overlapping windows, in which only the second half is scored, so each token
+is scored once and sees at least ``HALF`` tokens before it, where there are so many.
 
 For comparison, ``word_scores`` has the probability by smoothed word counts.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -33,17 +33,22 @@ from shoplake.llm.language_id import in_fold
 from shoplake.llm.shingles import word_hashes
 from shoplake.session import materialize
 
-#: Subwords that the model tells apart; the rest share id 0.
+#: Subwords whose followers are counted one by one; the rest share the short id 0.
+#: Attention has an embedding for every subword.
 KNOWN = 1024
-CLASSES = 64
+CLASSES = 32
+#: Groups of short ids that are told apart two places before a token.
+GROUPS = 64
 WIDTH = 16
 #: Tokens that a window scores, and tokens before them that it also sees.
 HALF = 16
 #: What the general frequencies weigh against those after one token, in tokens.
 PRIOR = 8
 #: Tables that training changes, and rows of them that are averaged together.
-TRAINED = ("query", "key", "value", "out", "direct")
+TRAINED = ("embedding", "out")
 ROWS_TOGETHER = 128
+#: Windows that each training step looks at.
+STEP_WINDOWS = 64
 #: Words that are counted without a shuffle, and words that one task counts.
 FREQUENT = 4096
 WORDS_PER_TASK = 1 << 20
@@ -53,43 +58,44 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 @dataclass
 class AttentionModel:
-    """``short`` maps subword ids to the ids that the model knows; ``KNOWN``
-    itself stands for no token."""
+    """``short`` maps subword ids to short ids.  The id after the last subword,
+    and the short id ``KNOWN``, stand for no token."""
 
     end: int
     short: np.ndarray
     rare: np.ndarray  # log probability of each subword given its short id
     class_of: np.ndarray
     follows: np.ndarray  # log probability of a short id given its class and the one before
-    direct: np.ndarray  # scores of classes by the previous id
-    query: np.ndarray
-    key: np.ndarray
-    value: np.ndarray
+    direct: np.ndarray  # log probability of classes after the last two ids, see ``after``
+    embedding: np.ndarray  # query, key and value of each subword, side by side
     place: np.ndarray
     out: np.ndarray
 
-    def attend(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Attention, its sum and the log probabilities of all classes for the
-        second half of each window (windows x 2 HALF ids)."""
-        weights, context, logits = self.weigh(ids)
-        return weights, context, logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
+    def attend(self, ids: np.ndarray, first: int = HALF) -> tuple[np.ndarray, ...]:
+        """Embeddings, attention, its sum and the log probabilities of all classes
+        after each id from place ``first`` of its window (windows x 2 HALF ids)."""
+        *inner, logits = self.weigh(ids, first)
+        return *inner, logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
 
-    def weigh(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    def weigh(self, ids: np.ndarray, first: int = HALF) -> tuple[np.ndarray, ...]:
         """The same, but probabilities still have to be divided by their sum."""
-        asks, keys, values = self.query[ids[:, HALF:]], self.key[ids], self.value[ids]
-        scores = asks @ keys.transpose(0, 2, 1)
-        scores += self.place
-        absent = ids == KNOWN
+        found = self.embedding.take(ids, axis=0)
+        query, key, value = (found[:, :, at : at + WIDTH] for at in range(0, 3 * WIDTH, WIDTH))
+        scores = query[:, first:] @ key.transpose(0, 2, 1)
+        scores += self.place[first:]
+        absent = ids == len(self.short) - 1
         if absent.any():
             scores += np.where(absent, np.float32(-1e9), np.float32(0))[:, None, :]
         np.minimum(scores, np.float32(60), out=scores)
         weights = np.exp(scores, out=scores)
-        weights /= weights.sum(axis=2, keepdims=True) + np.float32(1e-30)
-        context = weights @ values
+        weights /= weights @ np.ones((2 * HALF, 1), dtype=weights.dtype) + np.float32(1e-30)
+        context = weights @ value
         logits = (context.reshape(-1, WIDTH) @ self.out).reshape(*context.shape[:2], CLASSES)
-        logits += self.direct[ids[:, HALF:]]
+        last = self.short[ids]
+        before = np.concatenate([last[:, :1], last[:, :-1]], axis=1)
+        logits += self.direct.take(after(before, last, self.short[self.end])[:, first:], axis=0)
         np.minimum(logits, np.float32(60), out=logits)
-        return weights, context, logits
+        return found, weights, context, logits
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text, given as subword ids."""
@@ -97,13 +103,14 @@ class AttentionModel:
         total = np.zeros(len(texts))
         for at in range(0, len(ids), 128):  # what fits the processor's cache
             raw, owner = targets[at : at + 128], owners[at : at + 128]
-            seen = np.where(ids[at : at + 128] < 0, KNOWN, self.short[ids[at : at + 128]])
+            seen = ids[at : at + 128]
+            seen = np.where(seen < 0, len(self.short) - 1, seen)
             used = raw >= 0
-            found = self.short[raw]
-            logits = self.weigh(seen)[2]
+            found = self.short[np.maximum(raw, 0)]
+            logits = self.weigh(seen)[-1]
             chosen = np.take_along_axis(logits, self.class_of[found][:, :, None], axis=2)[:, :, 0]
             chosen -= np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, dtype=logits.dtype))
-            chance = chosen + self.follows[np.minimum(seen[:, HALF:], KNOWN - 1), found] + self.rare[raw]
+            chance = chosen + self.follows[np.minimum(self.short[seen[:, HALF:]], KNOWN - 1), found] + self.rare[raw]
             total += np.bincount(owner, weights=np.where(used, chance, 0).sum(axis=1, dtype=np.float64), minlength=len(texts))
         return total / np.log(10)
 
@@ -124,13 +131,30 @@ def windows(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray,
     return np.concatenate([inputs[at - 1], inputs[at]], axis=1), targets[at], np.repeat(np.arange(len(texts)), blocks)
 
 
+def after(before: np.ndarray, last: np.ndarray, end: int) -> np.ndarray:
+    """A number for the last two short ids.  Of the one before the last only its
+    group counts, and nothing if it belongs to another text."""
+    return last * GROUPS + np.where(last == end, 0, before % GROUPS)
+
+
+def training_windows(texts: list[np.ndarray], end: int, none: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in a row, with an end before, between and after them, as windows
+    of 2 HALF ids and their next ids (-1: none)."""
+    row = np.concatenate([[end], *(x for text in texts for x in (text, [end]))]).astype(np.int64)
+    size = 2 * HALF * -(-(len(row) - 1) // (2 * HALF))
+    inputs, targets = np.full(size, none), np.full(size, -1)
+    inputs[: len(row) - 1], targets[: len(row) - 1] = row[:-1], row[1:]
+    return inputs.reshape(-1, 2 * HALF), targets.reshape(-1, 2 * HALF)
+
+
 def id_lists(column: pa.Array) -> list[np.ndarray]:
     return [np.asarray(x.values if x.is_valid else [], dtype=np.int64) for x in column]
 
 
-def token_counts(tokens: DataFrame, size: int, end: int, short: np.ndarray | None = None) -> np.ndarray:
-    """How often each subword occurs in the column ``token_ids``, or, with
-    ``short``, how often each short id follows each other one."""
+def token_counts(tokens: DataFrame, size: int, end: int, number: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """How often each number below ``size`` occurs.  ``number`` turns a row of
+    texts, with an end before, between and after them, into a number for each id
+    but the first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size, dtype=np.int64)
@@ -139,18 +163,13 @@ def token_counts(tokens: DataFrame, size: int, end: int, short: np.ndarray | Non
             values = lists.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
             values = np.concatenate([[end], np.insert(values, ends, end)])
-            if short is not None:
-                values = short[values]
-                values = values[:-1] * KNOWN + values[1:]
-            else:
-                values = values[1:]
-            found += np.bincount(values, minlength=size)
+            found += np.bincount(number(values), minlength=size)
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["token", "n"])
 
     counted = tokens.select("token_ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     found = np.zeros(size, dtype=np.int64)
-    rows = counted.toPandas()  # bounded by the vocabulary, or KNOWN squared
+    rows = counted.toPandas()  # at most ``size``
     found[rows.token.to_numpy(dtype=np.int64)] = rows.n.to_numpy(dtype=np.int64)
     return found
 
@@ -166,16 +185,17 @@ def similar_classes(pairs: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return group
 
 
-def train(tokens: DataFrame, vocabulary: int, end: int, epochs: int = 4, rate: float = 0.3) -> AttentionModel:
+def train(tokens: DataFrame, vocabulary: int, end: int, rate: float = 0.1) -> AttentionModel:
     """A model of the subword ids in ``token_ids``.  Counts and attention cover
     all rows."""
     rng = np.random.default_rng(5)
-    single = token_counts(tokens, vocabulary, end).astype(float)
+    single = token_counts(tokens, vocabulary, end, lambda row: row[1:]).astype(float)
     short = np.zeros(vocabulary, dtype=np.int64)
     short[np.argsort(-single, kind="stable")[: KNOWN - 1]] = np.arange(1, KNOWN)
     smoothed = single + 0.1
     rare = np.log(smoothed / np.bincount(short, weights=smoothed, minlength=KNOWN)[short]).astype(np.float32)
-    pairs = token_counts(tokens, KNOWN * KNOWN, end, short).reshape(KNOWN, KNOWN).astype(float)
+    pairs = token_counts(tokens, KNOWN * KNOWN, end, lambda row: short[row[:-1]] * KNOWN + short[row[1:]])
+    pairs = pairs.reshape(KNOWN, KNOWN).astype(float)
     class_of = similar_classes(pairs, rng)
 
     alone = pairs.sum(axis=0) + 0.1
@@ -185,91 +205,109 @@ def train(tokens: DataFrame, vocabulary: int, end: int, epochs: int = 4, rate: f
     by_class = pairs @ member
     follows = np.log((pairs + PRIOR * within) / (by_class[:, class_of] + PRIOR))
     overall = alone @ member + 1e-3
-    direct = np.log((by_class + PRIOR * overall / overall.sum()) / (by_class.sum(axis=1, keepdims=True) + PRIOR))
+    after_one = (by_class + PRIOR * overall / overall.sum()) / (by_class.sum(axis=1, keepdims=True) + PRIOR)
 
-    normal = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-    causal = np.arange(2 * HALF)[None, :] <= np.arange(HALF, 2 * HALF)[:, None]
-    rows = lambda x: np.concatenate([x, x[:1]]).astype(np.float32)  # one more for no token
-    model = AttentionModel(
-        end, short, rare, class_of, follows.astype(np.float32), rows(direct), normal(KNOWN + 1, WIDTH),
-        normal(KNOWN + 1, WIDTH), normal(KNOWN + 1, WIDTH), np.where(causal, 0, -1e9).astype(np.float32),
-        np.zeros((WIDTH, CLASSES), dtype=np.float32))
+    def classes_after_two(row: np.ndarray) -> np.ndarray:
+        row = short[row]
+        return after(np.append(row[:1], row[:-2]), row[:-1], short[end]) * CLASSES + class_of[row[1:]]
 
-    squares = {name: np.full_like(getattr(model, name), 1e-6) for name in TRAINED}
-    for epoch in range(epochs):
-        train_round(tokens, model, squares, rate, epoch)
+    triples = token_counts(tokens, KNOWN * GROUPS * CLASSES, end, classes_after_two).reshape(-1, CLASSES)
+    direct = triples + PRIOR * np.repeat(after_one, GROUPS, axis=0)
+    direct = np.log(direct / direct.sum(axis=1, keepdims=True))
+
+    embedding = rng.normal(0, 0.3, (vocabulary + 1, 3 * WIDTH)).astype(np.float32)  # one more for no token
+    model = AttentionModel(
+        end, np.append(short, KNOWN), rare, class_of, follows.astype(np.float32),
+        np.concatenate([direct, direct[:GROUPS]]).astype(np.float32), embedding,
+        np.where(np.tri(2 * HALF, dtype=bool), 0, -1e9).astype(np.float32), np.zeros((WIDTH, CLASSES), dtype=np.float32))
+    train_attention(tokens, model, rate)
     return model
 
 
-def train_round(tokens: DataFrame, model: AttentionModel, squares: dict[str, np.ndarray], rate: float, epoch: int) -> int:
-    """Sets the tables of ``model`` and the sums of their squared slopes to the
-    mean of what the tasks make of them, weighted by windows, and returns the
-    number of windows."""
-    shared = tokens.sparkSession.sparkContext.broadcast((model, squares))
+def train_attention(tokens: DataFrame, model: AttentionModel, rate: float = 0.1) -> int:
+    """Trains the tables of ``model`` on all rows, once, and returns the number
+    of subwords and ends that it learned from.
+
+    Each row of a table becomes the mean of what the tasks make of it, weighted
+    by how often they changed it."""
+    shared = tokens.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, sums = shared.value
+        start = shared.value
         own = replace(start, **{name: getattr(start, name).copy() for name in TRAINED})
-        sums = {name: x.copy() for name, x in sums.items()}
-        rng, count = np.random.default_rng(epoch), 0
+        squares = {name: np.full_like(getattr(own, name), 1e-6) for name in TRAINED}
+        steps = {name: np.zeros(len(squares[name]), dtype=np.float32) for name in TRAINED}
+        rng, count = np.random.default_rng(7), 0
         for batch in (part for whole in batches for part in parts(whole, "token_ids")):
-            ids, targets, _ = windows(id_lists(batch.column("token_ids")), own.end)
-            seen, found = np.where(ids < 0, KNOWN, own.short[ids]), own.class_of[own.short[targets]]
-            order = rng.permutation(len(seen))
-            for at in range(0, len(order), 64):
-                chosen = order[at : at + 64]
-                for name, slope in gradients(own, seen[chosen], found[chosen], targets[chosen] >= 0).items():
-                    sums[name] += slope**2
-                    getattr(own, name)[...] -= rate * slope / np.sqrt(sums[name])
-            count += len(seen)
-        if count:
-            blocks = [(name, at, np.stack([getattr(own, name)[at : at + ROWS_TOGETHER], sums[name][at : at + ROWS_TOGETHER]]))
-                      for name in TRAINED for at in range(0, len(sums[name]), ROWS_TOGETHER)]
-            names, places, values = zip(*blocks)
+            ids, targets = training_windows(id_lists(batch.column("token_ids")), own.end, len(own.short) - 1)
+            used, classes = targets >= 0, own.class_of[own.short[np.maximum(targets, 0)]]
+            count += int(used.sum())
+            order = rng.permutation(len(ids))
+            for at in range(0, len(order), STEP_WINDOWS):
+                chosen = order[at : at + STEP_WINDOWS]
+                for name, (rows, slope) in gradients(own, ids[chosen], classes[chosen], used[chosen]).items():
+                    total = squares[name][rows] + slope**2
+                    squares[name][rows] = total
+                    getattr(own, name)[rows] -= np.float32(rate) * slope / np.sqrt(total)
+                    steps[name][rows] += 1
+        for name in TRAINED:
+            table = getattr(own, name)
+            places = [at for at in range(0, len(table), ROWS_TOGETHER) if steps[name][at : at + ROWS_TOGETHER].any()]
+            cut = lambda x: pa.array([x[at : at + ROWS_TOGETHER].tobytes() for at in places], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array(places), pa.array([count] * len(blocks)), pa.array([v.tobytes() for v in values])],
-                names=["name", "at", "n", "found"])
+                [pa.array([name] * len(places), pa.string()), pa.array(places, pa.int64()), pa.array([count] * len(places), pa.int64()),
+                 cut(steps[name]), cut(table)], names=["name", "at", "n", "steps", "found"])
 
-    def mean(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(n * np.frombuffer(x, dtype=np.float32).astype(float) for n, x in zip(rows.n, rows.found))
-        return pd.DataFrame({"name": [rows["name"].iloc[0]], "at": rows["at"].iloc[0], "n": rows.n.sum(),
-                             "found": [(total / rows.n.sum()).astype(np.float32).tobytes()]})
-
-    columns = "name string, at long, n long, found binary"
-    trained = tokens.select("token_ids").mapInArrow(run, columns).groupBy("name", "at").applyInPandas(mean, columns)
+    def mean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple[str, int], list] = {}  # at most the size of the model
+        for batch in batches:
+            for name, at, n, steps, found in batch.itertuples(index=False):
+                weights = np.frombuffer(steps, dtype=np.float32).astype(float)
+                values = np.frombuffer(found, dtype=np.float32).reshape(len(weights), -1) * weights[:, None]
+                own = sums.setdefault((name, at), [0, 0.0, 0.0])
+                own[0], own[1], own[2] = own[0] + n, own[1] + weights, own[2] + values
+        for (name, at), (n, weights, values) in sums.items():
+            found = values / np.maximum(weights, 1)[:, None]
+            yield pd.DataFrame({"name": [name], "at": at, "n": n, "steps": [weights.astype(np.float32).tobytes()],
+                                "found": [found.astype(np.float32).tobytes()]})
+
+    columns = "name string, at long, n long, steps binary, found binary"
+    trained = tokens.select("token_ids").mapInArrow(run, columns).repartition("name", "at").mapInPandas(mean, columns)
     count = 0
     for r in trained.collect():  # the size of the model
-        at, count = slice(r["at"], r["at"] + ROWS_TOGETHER), r.n
-        table = getattr(model, r.name)
-        table[at], squares[r.name][at] = np.frombuffer(r.found, dtype=np.float32).reshape(2, -1, table.shape[1])
+        table, changed = getattr(model, r.name), np.frombuffer(r.steps, dtype=np.float32) > 0
+        rows = r["at"] + np.flatnonzero(changed)
+        table[rows] = np.frombuffer(r.found, dtype=np.float32).reshape(len(changed), -1)[changed]
+        count = max(count, r.n)  # every task changes ``out``
     return count
 
 
-def gradients(model: AttentionModel, ids: np.ndarray, classes: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
-    """Of the mean loss over the targets that are ``used``."""
-    weights, context, logits = model.attend(ids)
-    slope = np.exp(logits)
-    np.put_along_axis(slope, classes[:, :, None], np.take_along_axis(slope, classes[:, :, None], 2) - 1, 2)
-    slope *= used[:, :, None] / np.float32(max(1, used.sum()))
-    of_context = slope @ model.out.T
-    of_weights = of_context @ model.value[ids].transpose(0, 2, 1)
-    of_scores = weights * (of_weights - (weights * of_weights).sum(axis=2, keepdims=True))
-
-    def gathered(table: np.ndarray, at: np.ndarray, values: np.ndarray) -> np.ndarray:
-        total, at = np.zeros_like(table), at.ravel()
-        order = np.argsort(at, kind="stable")
-        starts = np.flatnonzero(np.diff(at[order], prepend=-1))
-        total[at[order[starts]]] = np.add.reduceat(values.reshape(-1, values.shape[-1])[order], starts, axis=0)
-        return total
-
-    asking = ids[:, HALF:]
-    return {
-        "out": np.tensordot(context, slope, axes=((0, 1), (0, 1))),
-        "direct": gathered(model.direct, asking, slope),
-        "value": gathered(model.value, ids, weights.transpose(0, 2, 1) @ of_context),
-        "query": gathered(model.query, asking, of_scores @ model.key[ids]),
-        "key": gathered(model.key, ids, of_scores.transpose(0, 2, 1) @ model.query[asking]),
-    }
+def gradients(
+    model: AttentionModel, ids: np.ndarray, classes: np.ndarray, used: np.ndarray
+) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+    """Of the mean loss over the targets that are ``used``: the rows of each table
+    that matter, and their slopes."""
+    found, weights, context, slope = model.weigh(ids, 0)
+    np.exp(slope, out=slope)
+    flat = slope.reshape(-1, CLASSES)
+    scale = (used.reshape(-1, 1) / max(1, used.sum())).astype(slope.dtype)
+    flat *= scale / (flat @ np.ones((CLASSES, 1), dtype=slope.dtype))
+    flat[np.arange(len(flat)), classes.ravel()] -= scale[:, 0]
+    of_context = (flat @ model.out.T).reshape(context.shape)
+    query, key, value = (slice(at, at + WIDTH) for at in range(0, 3 * WIDTH, WIDTH))
+    of_scores = of_context @ found[:, :, value].transpose(0, 2, 1)
+    of_scores -= (of_context * context) @ np.ones((WIDTH, 1), dtype=slope.dtype)
+    of_scores *= weights
+    own = np.empty_like(found)
+    own[:, :, query] = of_scores @ found[:, :, key]
+    own[:, :, key] = of_scores.transpose(0, 2, 1) @ found[:, :, query]
+    own[:, :, value] = weights.transpose(0, 2, 1) @ of_context
+
+    order = np.argsort(ids.ravel(), kind="stable")
+    at = ids.ravel()[order]
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    return {"embedding": (at[starts], np.add.reduceat(own.reshape(-1, 3 * WIDTH)[order], starts, axis=0)),
+            "out": (slice(None), context.reshape(-1, WIDTH).T @ flat)}
 
 
 def text_scores(tokens: DataFrame, model: AttentionModel) -> DataFrame:

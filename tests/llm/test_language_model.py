@@ -19,11 +19,34 @@ def small_model(rng):
     within = rng.random((n, n))
     for c in range(lm.CLASSES):
         within[:, class_of == c] /= within[:, class_of == c].sum(axis=1, keepdims=True)
-    causal = np.arange(2 * lm.HALF)[None, :] <= np.arange(lm.HALF, 2 * lm.HALF)[:, None]
-    tables = [rng.normal(0, 0.5, (n + 1, k)) for k in (lm.CLASSES, lm.WIDTH, lm.WIDTH, lm.WIDTH)]
+    tables = rng.normal(0, 0.5, ((n + 1) * lm.GROUPS, lm.CLASSES)), rng.normal(0, 0.5, (n + 1, 3 * lm.WIDTH))
     return lm.AttentionModel(
-        0, np.arange(n), np.zeros(n), class_of, np.log(within), *tables, np.where(causal, 0, -1e9),
-        rng.normal(0, 0.5, (lm.WIDTH, lm.CLASSES)))
+        0, np.arange(n + 1), np.zeros(n), class_of, np.log(within), *tables,
+        np.where(np.tri(2 * lm.HALF, dtype=bool), 0, -1e9), rng.normal(0, 0.5, (lm.WIDTH, lm.CLASSES)))
+
+
+def plain_score(model, text):
+    """The log10 probability of one text, token by token."""
+    row, total = [model.end, *text, model.end], 0.0
+    for i in range(1, len(row)):
+        first = max(0, ((i - 1) // lm.HALF - 1) * lm.HALF)  # where the window of this token begins
+        seen = model.embedding[row[first:i]]
+        query, keys, values = seen[-1, : lm.WIDTH], seen[:, lm.WIDTH : 2 * lm.WIDTH], seen[:, 2 * lm.WIDTH :]
+        weights = np.exp([query @ key for key in keys])
+        context = sum(w * v for w, v in zip(weights, values)) / weights.sum()
+        group = model.short[row[i - 2]] % lm.GROUPS if i > 1 else 0
+        chances = np.exp(context @ model.out + model.direct[model.short[row[i - 1]] * lm.GROUPS + group])
+        found = model.short[row[i]]
+        total += math.log(chances[model.class_of[found]] / chances.sum()) + model.follows[model.short[row[i - 1]], found]
+        total += model.rare[row[i]]
+    return total / math.log(10)
+
+
+def test_scores_equal_those_of_single_tokens():
+    rng = np.random.default_rng(4)
+    model = small_model(rng)
+    texts = [rng.integers(1, lm.KNOWN, n) for n in (0, 1, 15, 16, 17, 31, 32, 33, 100)]
+    assert np.allclose(model.score(texts), [plain_score(model, t) for t in texts], rtol=1e-6)
 
 
 def test_probabilities_of_all_next_tokens_add_up_to_one():
@@ -36,22 +59,25 @@ def test_probabilities_of_all_next_tokens_add_up_to_one():
     ids, targets, owners = lm.windows([np.array(text), np.array([], dtype=int)], 0)
     assert (targets >= 0).sum() == len(text) + 2 and owners.tolist() == [0, 0, 0, 1]
     seen = np.where(ids < 0, lm.KNOWN, ids)
-    assert np.allclose(np.exp(model.attend(seen)[2]).sum(axis=2), 1, atol=1e-6)
+    assert np.allclose(np.exp(model.attend(seen)[-1]).sum(axis=2), 1, atol=1e-6)
     assert before < 0
 
 
 def test_gradients_equal_differences():
     rng = np.random.default_rng(2)
     model = small_model(rng)
-    ids, targets, _ = lm.windows([rng.integers(1, 30, 40)], 0)
-    seen, classes, used = np.where(ids < 0, lm.KNOWN, ids), model.class_of[targets], targets >= 0
+    seen, targets = lm.training_windows([rng.integers(1, 30, 40), rng.integers(1, 30, 30)], 0, lm.KNOWN)
+    classes, used = model.class_of[targets], targets >= 0
+    assert used.sum() == 72 and seen.shape == (3, 2 * lm.HALF)
 
     def loss():
-        found = np.take_along_axis(model.attend(seen)[2], classes[:, :, None], 2)[:, :, 0]
+        found = np.take_along_axis(model.attend(seen, 0)[-1], classes[:, :, None], 2)[:, :, 0]
         return -(found * used).sum() / used.sum()
 
-    for name, slope in lm.gradients(model, seen, classes, used).items():
+    for name, (rows, found) in lm.gradients(model, seen, classes, used).items():
         table = getattr(model, name)
+        slope = np.zeros_like(table)
+        slope[rows] = found
         at = np.unravel_index(np.argmax(np.abs(slope)), slope.shape)
         table[at] += 1e-5
         above = loss()
@@ -80,18 +106,17 @@ def test_scores_of_documents(spark):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
-def test_each_round_trains_on_all_windows(spark):
-    rng = np.random.default_rng(3)
-    model = small_model(rng)
+def test_attention_trains_on_every_subword(spark):
+    model = small_model(np.random.default_rng(3))
     for name in lm.TRAINED:
         setattr(model, name, getattr(model, name).astype(np.float32))
-    squares = {name: np.full_like(getattr(model, name), 1e-6) for name in lm.TRAINED}
     before = {name: getattr(model, name).copy() for name in lm.TRAINED}
-    sizes = [15 + 16 * (i % 40) for i in range(2500)]
+    sizes = [1 + 16 * (i % 40) for i in range(2500)]
     rows = spark.createDataFrame([(n,) for n in sizes], "n int").selectExpr("transform(sequence(1, n), i -> int(i % 300)) token_ids")
-    count = lm.train_round(rows, model, squares, 0.3, 0)
-    assert count == sum(n // 16 + 1 for n in sizes) > 40_000
-    assert all((getattr(model, name) != before[name]).any() for name in lm.TRAINED)
+    assert lm.train_attention(rows.repartition(6), model) == sum(n + 1 for n in sizes)
+    changed = (model.embedding != before["embedding"]).any(axis=1)
+    assert changed[:300].all() and not changed[300:-1].any()
+    assert (model.out != before["out"]).any() and all(np.isfinite(getattr(model, n)).all() for n in lm.TRAINED)
 
 
 def test_odd_rows(spark, tmp_path):
