@@ -756,33 +756,42 @@ def distinct_visitors_daily_approx(spark: SparkSession, base: str) -> DataFrame:
     return distinct_visitors_report(visitor_day_sketches(Clicks(spark, base).events))
 
 
-def heavy_hitters_report(events: DataFrame, n: int = 20) -> DataFrame:
-    """Top ``n`` most viewed products per month.
+#: Products that a sketch of views tracks.  A count is too high by at most 3.5 in
+#: 16,384 views (the sketch's table size for this number), and never too low.
+TRACKED_PRODUCTS = 10_000
 
-    Counts come from a partially aggregated hash aggregation keyed by
-    (month, product): memory per task is bounded by the spilling aggregation
-    map, and the reported counts are exact, which is within any stated
-    over-count bound.
-    """
-    views = events.filter(
-        (F.col("event_type") == "product_view") & F.col("product_id").isNotNull()
-    ).select(month_start("event_date").alias("month"), "product_id")
-    counts = views.groupBy("month", "product_id").agg(
-        F.count(F.lit(1)).alias("views_est")
+
+def view_day_sketches(events: DataFrame) -> DataFrame:
+    """Frequent-items sketches of the products viewed on each day."""
+    views = events.filter((F.col("event_type") == "product_view") & F.col("product_id").isNotNull())
+    return views.groupBy("event_date").agg(
+        F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS})").alias("sketch")
+    )
+
+
+def heavy_hitters_report(day_sketches: DataFrame, n: int = 20) -> DataFrame:
+    """Top ``n`` most viewed products per month, merged from day sketches.
+
+    Memory is bounded by the size of a sketch, however many products there are."""
+    months = day_sketches.groupBy(month_start("event_date").alias("month")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS})").alias("sketch")
     )
-    w = Window.partitionBy("month").orderBy(
-        F.col("views_est").desc(), F.col("product_id").asc()
+    tracked = F.expr(f"approx_top_k_estimate(sketch, {TRACKED_PRODUCTS})")
+    ordered = F.array_sort(
+        F.transform(tracked, lambda x: F.struct((-x["count"]).alias("below"), x["item"].alias("product_id")))
     )
-    return (
-        counts.withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= n)
-        .select("month", "rank", "product_id", "views_est")
+    top = months.select("month", F.posexplode(F.slice(ordered, 1, n)).alias("place", "found"))
+    return top.select(
+        "month",
+        (F.col("place") + 1).cast("int").alias("rank"),
+        "found.product_id",
+        (-F.col("found.below")).alias("views_est"),
     )
 
 
 def heavy_hitter_products_approx(spark: SparkSession, base: str) -> DataFrame:
     """Top 20 most viewed products per month with bounded count error."""
-    return heavy_hitters_report(Clicks(spark, base).events)
+    return heavy_hitters_report(view_day_sketches(Clicks(spark, base).events))
 
 
 # --------------------------------------------------------------------------
