@@ -7,6 +7,10 @@ lines shares one.  Lines of ``LONG`` words or more, and neighbours that have so
 many together, are always fingerprints, so that a long passage is found however
 few lines it has.  Each fingerprint is joined with the first place where it
 occurs, the match is extended both ways, and the later run goes.
+
+That first place may have only the middle of a run which stands whole elsewhere.
+So repeated fingerprints are also joined with one more line before and after
+them.  Each line of a repeated run of three lines or more is in one of these.
 """
 
 from __future__ import annotations
@@ -51,6 +55,14 @@ def repeated_lines(lines: list[int], matches: list[dict]) -> list[bool]:
     return gone
 
 
+def with_first_place(prints: DataFrame) -> DataFrame:
+    """The rows of ``prints`` whose ``gram`` occurs more than once, with
+    ``first_doc`` and ``first_at``, where it does so first."""
+    firsts = prints.groupBy("gram").agg(F.min(F.struct("place", "at", "doc")).alias("first"), F.count("*").alias("n"))
+    firsts = firsts.where("n > 1").select("gram", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"))
+    return prints.join(firsts, "gram")
+
+
 def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` without the repeated runs in its column ``text``, and with
     ``n_lines`` and ``n_removed``.
@@ -78,16 +90,19 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     long_lines = F.transform(
         F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: F.element_at("sizes", i) >= LONG),
         lambda i: F.struct(F.xxhash64(F.slice("lines", i, 1)).alias("gram"), (i - 1).alias("at")))
-    prints = (
-        hashed.withColumn("grams", grams)
-        .select("doc", "place", F.explode(F.array_distinct(F.concat(smallest, long_grams, long_lines))).alias("print"))
-        .select("doc", "place", "print.gram", "print.at")
-    )
-    prints = materialize(prints, "fingerprints")
-    firsts = prints.groupBy("gram").agg(
-        F.min(F.struct("place", "at", "doc")).alias("first"), F.count("*").alias("n")
-    ).where("n > 1").select("gram", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"))
-    later = prints.join(firsts, "gram").where("doc != first_doc or at != first_at")
+    wider = lambda at: F.when((at >= 0) & (at + GRAM < F.size("lines")), F.xxhash64(F.slice("lines", at + 1, GRAM + 1)))
+    chosen = F.transform(F.array_distinct(F.concat(smallest, long_grams, long_lines)), lambda gram: F.struct(
+        gram["gram"].alias("gram"), gram["at"].alias("at"),
+        F.when(gram["at"] > 0, wider(gram["at"] - 1)).alias("with_before"), wider(gram["at"]).alias("with_after")))
+    prints = hashed.withColumn("grams", grams).select("doc", "place", F.explode(chosen).alias("print"))
+    prints = materialize(prints.select("doc", "place", "print.*"), "fingerprints")
+    shared = materialize(with_first_place(prints), "shared-fingerprints")
+    more = F.array(F.struct(F.col("with_before").alias("gram"), (F.col("at") - 1).alias("at")),
+                   F.struct(F.col("with_after").alias("gram"), F.col("at").alias("at")))
+    widened = shared.select("doc", "place", F.explode(more).alias("print")).select("doc", "place", "print.*")
+    widened = with_first_place(widened.where("gram is not null").distinct())
+    columns = ["doc", "at", "first_doc", "first_at"]
+    later = shared.select(columns).unionByName(widened.select(columns)).where("doc != first_doc or at != first_at")
 
     there = hashed.groupBy(F.col("doc").alias("first_doc")).agg(F.first("lines").alias("there"))
     pairs = later.groupBy("doc", "first_doc").agg(F.collect_set(F.struct("at", "first_at")).alias("places"))

@@ -26,17 +26,32 @@ def test_later_runs_go_and_first_ones_stay(spark):
     ], key=str)
 
 
-def test_every_repeated_run_of_guaranteed_length_is_found(spark):
+def earlier_runs(docs, i, size):
+    """Positions in document ``i`` of lines in runs of ``size`` that stand earlier."""
+    seen = {tuple(d[k : k + size]) for d in docs[:i] for k in range(len(d) - size + 1)}
+    found = set()
+    for k in range(len(docs[i]) - size + 1):
+        run = tuple(docs[i][k : k + size])
+        if run in seen:
+            found |= set(range(k, k + size))
+        seen.add(run)
+    return found
+
+
+def test_repeated_runs_of_three_lines_go_whole(spark):
     import random
 
     rng = random.Random(3)
-    least = line_dedup.GRAM + line_dedup.WINDOW - 1
-    docs = [[rng.choice("abcdefgh") for _ in range(rng.randint(1, 12))] for _ in range(60)]
-    got = {i: removed for i, _, _, removed in texts(spark, [(i, "\n".join(d)) for i, d in enumerate(docs)])}
+    docs = [[rng.choice("abcdefgh") for _ in range(rng.randint(2, 12))] for _ in range(60)]
+    # Made-up documents whose first ones hold the middle of runs that later ones repeat whole.
+    for j in range(40):
+        run = [f"{j}r{k}" for k in range(4)]
+        docs += [[f"{j}a", *run[1:3], f"{j}b"], [f"{j}c", *run, f"{j}d"], [f"{j}e", *run, f"{j}f"]]
+    got = {i: (text, removed) for i, text, _, removed in texts(spark, [(i, "\n".join(d)) for i, d in enumerate(docs)])}
     for i, lines in enumerate(docs):
-        earlier = {tuple(d[k : k + least]) for d in docs[:i] for k in range(len(d) - least + 1)}
-        if any(tuple(lines[k : k + least]) in earlier for k in range(len(lines) - least + 1)):
-            assert got[i] >= line_dedup.GRAM
+        assert len(earlier_runs(docs, i, 3)) <= got[i][1] <= len(earlier_runs(docs, i, 2)), i
+    for i in range(62, len(docs), 3):
+        assert got[i] == (f"{docs[i][0]}\n{docs[i][-1]}", 4)
 
 
 def test_long_passages_of_one_or_two_lines_go(spark):
