@@ -109,8 +109,11 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     own = pairs.where("doc = first_doc").withColumn("there", F.lit(None).cast("array<long>"))
     others = pairs.where("doc != first_doc").join(there, "first_doc")
     matches = own.unionByName(others).groupBy("doc").agg(F.collect_list(F.struct("places", "there")).alias("matches"))
-    marked = df.withColumn("doc", doc_key).join(matches, "doc", "left").select(
-        *[df[c] for c in df.columns], "matches", F.when(F.col("matches").isNotNull(), lines).alias("lines")
+    longest = "_" * max(map(len, df.columns))  # names that no column of df has
+    own, found = f"{longest}_doc", f"{longest}_matches"
+    matches = matches.withColumnsRenamed({"doc": own, "matches": found})
+    marked = df.withColumn(own, doc_key).join(matches, own, "left").select(
+        *[df[c] for c in df.columns], found, F.when(F.col(found).isNotNull(), lines).alias(f"{longest}_lines")
     )
     schema = StructType(df.schema.fields + [StructField(c, LongType()) for c in added])
     text_at = df.columns.index(text)

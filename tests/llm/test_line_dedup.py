@@ -66,5 +66,12 @@ def test_long_passages_of_one_or_two_lines_go(spark):
     assert got[30] == (f"d\ne\n{short}\nf", 1) and got[31] == ("", 1)
 
 
+def test_other_columns_pass_through(spark):
+    rows = [(1, "a\nb\nc", 1, "x", None, 4), (2, "a\nb\nc\nd", 5, "y", "z", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, doc long, lines string, matches string, place long")
+    got = sorted(tuple(r) for r in line_dedup.drop_repeated_lines(df).collect())
+    assert got == [(*rows[0], 3, 0), (2, "d", *rows[1][2:], 4, 3)]
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
