@@ -209,7 +209,7 @@ def distinct_paths(turns: DataFrame, ids: DataFrame | None) -> DataFrame:
                     if current is not None:
                         done.append([*current, sha.hexdigest()])
                     current, sha = [a[start], b[start], convs[start], 0], hashlib.sha256()
-                sha.update(("," * (current[3] > 0) + ",".join(map(str, convs[start:end].tolist()))).encode())
+                sha.update((("," if current[3] else "") + ",".join(map(str, convs[start:end].tolist()))).encode())
                 current[3] += end - start
             if done:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names=names)

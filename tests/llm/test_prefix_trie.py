@@ -46,6 +46,19 @@ def test_shared_beginnings_and_copies(spark, monkeypatch, shard_turns):
     assert sorted(map(tuple, got.collect()), key=str) == plain(made)
 
 
+def test_copies_that_fill_several_batches(spark):
+    made = {i: [("user", "a b")] for i in range(9)}
+    rows = [(c, n, *t) for c, ts in made.items() for n, t in enumerate(ts)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 2)
+    try:
+        got = prefix_trie.conversation_trie(spark.createDataFrame(rows, SCHEMA)).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(map(tuple, got), key=str) == plain(made)
+
+
 def test_nulls_repeated_rows_and_clashing_names(spark):
     rows = [(1, 0, "user", "hi", 5), (1, None, None, None, 5), (2, None, "", "", 5), (2, 4, "user", "hi", 5),
             (2, 4, "user", "hi", 5), (None, 0, "user", "lost", 5)]
