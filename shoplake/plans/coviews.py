@@ -64,6 +64,22 @@ def counted(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"product_a": a, "product_b": b, "sessions": n})
 
 
+def in_blocks(sessions: DataFrame, views_per_task: int) -> DataFrame:
+    """``sessions`` (products, n) once for each ``block`` of products they hold, with
+    the block's ``own`` among them.
+
+    A session goes to at most as many blocks as it has products, so the squares of
+    the sizes tell how many products, and how many pairs, all tasks get together."""
+    size = F.size("products").cast("long")
+    total = sessions.agg(F.sum(size * size)).first()[0] or 0
+    block_of = lambda product: F.pmod(F.xxhash64(product), F.lit(1 + total // views_per_task))
+    blocks = sessions.withColumn("block", F.explode(F.array_distinct(F.transform("products", block_of))))
+    slices = blocks.groupBy("block").agg(F.ceil(F.sum(size) / (2 * views_per_task)).alias("slices"))
+    dealt = blocks.join(slices, "block").withColumn("slice", F.pmod("n", "slices"))
+    dealt = dealt.withColumn("own", F.filter("products", lambda p: block_of(p) == F.col("block")))
+    return dealt.select("block", "slice", "slices", "own", "products")
+
+
 def co_viewed_report(session_events: DataFrame, views_per_task: int = VIEWS_PER_TASK) -> DataFrame:
     """For each product the ``BEST`` others by sessions that viewed both, if at
     least ``LEAST_SESSIONS`` did; of equal ones the smaller id comes first."""
@@ -74,14 +90,7 @@ def co_viewed_report(session_events: DataFrame, views_per_task: int = VIEWS_PER_
     sessions = views.join(repeated, "product_id", "left_semi").groupBy("visitor_id", "session_start").agg(
         F.collect_list("product_id").alias("products")).filter(F.size("products") > 1)
     sessions = materialize(sessions.select("products", F.monotonically_increasing_id().alias("n")), "session-products")
-    total = sessions.agg(F.sum(F.size("products"))).first()[0] or 0
-
-    block_of = lambda product: F.pmod(F.xxhash64(product), F.lit(1 + total // views_per_task))
-    blocks = sessions.withColumn("block", F.explode(F.array_distinct(F.transform("products", block_of))))
-    slices = blocks.groupBy("block").agg(F.ceil(F.sum(F.size("products")) / (2 * views_per_task)).alias("slices"))
-    dealt = blocks.join(slices, "block").withColumn("slice", F.pmod("n", "slices"))
-    dealt = dealt.withColumn("own", F.filter("products", lambda p: block_of(p) == F.col("block")))
-    pairs = dealt.select("block", "slice", "slices", "own", "products").groupBy("block", "slice").applyInPandas(
+    pairs = in_blocks(sessions, views_per_task).groupBy("block", "slice").applyInPandas(
         counted, "product_a long, product_b long, sessions long")
 
     summed = pairs.groupBy("product_a", "product_b").agg(F.sum("sessions").alias("sessions"))
