@@ -320,22 +320,21 @@ QUALITY_TABLES = [
 def table_health(name: str, df: DataFrame) -> DataFrame:
     """Long-format checks of one table from a single aggregation.
 
-    Rows are grouped by all columns once; every check is then a sum over the
-    groups, so exact repeats, required nulls and invalid codes cost one
-    shuffle per table.
+    Rows are grouped once by a 128-bit hash of all their values, with what the
+    checks say of them; every figure is then a sum over the groups.  So one narrow
+    shuffle per table does for all, however long its texts are.
     """
     cols = df.columns
-    first_two = F.col(cols[0]).isNull() | F.col(cols[1]).isNull()
-    checks = code_checks().get(name, [])
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    checks = [("required_nulls", F.col(cols[0]).isNull() | F.col(cols[1]).isNull()), *code_checks().get(name, [])]
+    # Hashes skip nulls, so which values are null is hashed as well.
+    values = [*cols, *[F.col(c).isNull() for c in cols]]
+    hashes = [F.xxhash64(*values).alias("__a"), F.xxhash64(F.lit(1), *values).alias("__b")]
+    judged = df.select(*hashes, *[pred.alias(check) for check, pred in checks])
+    grouped = judged.groupBy(*judged.columns).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
-    aggs = [
-        F.sum(n).alias("rows"),
-        F.sum(n - 1).alias("exact_repeats"),
-        F.sum(F.when(first_two, n).otherwise(0)).alias("required_nulls"),
-    ]
-    aggs += [F.sum(F.when(pred, n).otherwise(0)).alias(check) for check, pred in checks]
-    names = ["rows", "exact_repeats", "required_nulls", *[c for c, _ in checks]]
+    aggs = [F.sum(n).alias("rows"), F.sum(n - 1).alias("exact_repeats")]
+    aggs += [F.sum(F.when(F.col(check), n).otherwise(0)).alias(check) for check, _ in checks]
+    names = ["rows", "exact_repeats", *[c for c, _ in checks]]
     summary = grouped.agg(*aggs)
     stacked = F.explode(
         F.array(
