@@ -104,3 +104,18 @@ def test_order_upserts_and_counts(spark, tiny):
         .collect()
     }
     assert counts == exp
+
+
+def test_small_streams_keep_state_in_few_partitions(spark, tiny):
+    glob = _write_feed(Tables(spark, tiny).web_events, _folder(spark, "feed"), ["received_ts", "event_id"], 1)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 50)
+    try:
+        alerts = ev.bot_alerts(ev.read_event_stream(spark, glob))
+        query = ev.run_to_sink(alerts, _folder(spark, "alerts"), _folder(spark, "alerts-ckpt"))
+        assert spark.conf.get(key) == "50"
+    finally:
+        spark.conf.set(key, before)
+    used = {state.numShufflePartitions for state in query.lastProgress.stateOperators}
+    assert used == {spark.sparkContext.defaultParallelism}
