@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shoplake.functions.timeparts import local_date, month_start
-from shoplake.operators.conform import replace_partitions, write_table
+from shoplake.functions.timeparts import month_start
+from shoplake.operators.conform import write_table
 from shoplake.plans import warehouse as wh_mod
 from shoplake.plans.warehouse import (
     FACT_ORDERS_COLUMNS,
-    FACT_SALES_COLUMNS,
     UPSERT_ORDER_COLUMNS,
     Warehouse,
 )
 from shoplake.session import materialize
+from shoplake.streaming.sinks import EpochTable
 
 # --------------------------------------------------------------------------
 # Current-state orders
@@ -106,31 +106,42 @@ def unmatched_lines(order_lines: DataFrame, shop_orders: DataFrame, products: Da
 # Incremental sales fact
 # --------------------------------------------------------------------------
 
+LOG_SCHEMA = "number int, batch string, months array<date>, filled array<date>"
+FACT_SALES_SCHEMA = """order_id bigint, line_no int, shopper_id bigint, product_id bigint, order_ts timestamp, order_date date,
+    channel string, currency string, ship_province_code string, qty int, gross decimal(23,2), net decimal(24,2),
+    tax decimal(29,4), rate decimal(14,2), net_vnd decimal(38,4), is_returned boolean"""
 
 class IncrementalSalesFact:
     """The sales fact kept current by applying batches of order and line changes.
 
-    A batch can change the months that any version of its orders names.  These
-    months are recomputed from all changes seen so far and overwritten, so an
-    order may move to another month or go, and a month may become empty.  A list
-    of applied batches lets a restart go on after the last one; a batch that was
-    stopped before it was listed is applied again, with the same result.
+    Only the orders that a batch names are recomputed, from all their changes so
+    far.  The months that hold them, before or after, are written anew under the
+    number of the batch, with the rows of their other orders as they were; so an
+    order may move to another month or go, and a month may become empty.
+
+    The log has a row for each applied batch, with these months.  It says which
+    writing of a month counts, so a batch that was stopped before it was logged has
+    changed nothing, and a restart goes on after the last one.
     """
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame, fx_rates: DataFrame):
         self.spark, self.root = spark, root.rstrip("/")
+        self.months = EpochTable(spark, f"{self.root}/fact", ["order_month"])
         # Reference tables are fixed during a run: write the bounded daily rate
         # table and the product keys once for all batches.
         self.rates = materialize(wh_mod.daily_rates(fx_rates), "rates")
         self.last_rate_day = self.rates.agg(F.max("last_day")).first()[0]
         self.product_keys = materialize(products.select("product_id").distinct(), "product-keys")
 
-    def applied(self) -> list[str]:
+    def _log(self) -> list[Row]:
         try:
-            return sorted(row.value for row in self.spark.read.text(f"{self.root}/applied").collect())
+            return sorted(self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/applied").collect(), key=lambda row: row.number)
         except AnalysisException:  # no batch yet
             return []
 
+    def applied(self) -> list[str]:
+        return sorted(row.batch for row in self._log())
+
     def apply(
         self, batch: str, orders: DataFrame, lines: DataFrame, seen_orders: DataFrame, seen_lines: DataFrame
     ) -> bool:
@@ -139,25 +150,40 @@ class IncrementalSalesFact:
         ``orders`` and ``lines`` are its change rows; ``seen_orders`` and
         ``seen_lines`` all change rows received so far, the batch included.
         """
-        if batch in self.applied():
+        log = self._log()
+        if batch in [row.batch for row in log]:
             return False
-        touched = orders.select("order_id").unionByName(lines.select("order_id")).distinct()
-        month = month_start(local_date("order_ts"))
-        months = [row[0] for row in seen_orders.join(touched, "order_id", "left_semi").select(month).distinct().collect()]
-        if months:
-            ids = seen_orders.filter(month.isin(months)).select("order_id").distinct()
-            sales = wh_mod.sale_lines(
-                wh_mod.current_orders(seen_orders.join(ids, "order_id", "left_semi")),
-                wh_mod.current_lines(seen_lines.join(ids, "order_id", "left_semi")),
-                self.product_keys,
-                None,
-                rates=self.rates,
-                last_rate_day=self.last_rate_day,
-            )
-            content = wh_mod.fact_sales_columns(sales).withColumn("order_month", month_start("order_date"))
-            replace_partitions(content.filter(F.col("order_month").isin(months)), f"{self.root}/fact", "order_month", months)
-        self.spark.createDataFrame([(batch,)], "value string").coalesce(1).write.mode("append").text(f"{self.root}/applied")
+        number = len(log)
+        # Written first, so that Spark knows how few they are and need not shuffle all changes.
+        touched = materialize(orders.select("order_id").unionByName(lines.select("order_id")).distinct(), "touched-orders")
+        sales = wh_mod.sale_lines(
+            wh_mod.current_orders(seen_orders.join(touched, "order_id", "left_semi")),
+            wh_mod.current_lines(seen_lines.join(touched, "order_id", "left_semi")),
+            self.product_keys,
+            None,
+            rates=self.rates,
+            last_rate_day=self.last_rate_day,
+        )
+        new = materialize(wh_mod.fact_sales_columns(sales), "touched-sales")
+        kept = self._current(log)
+        month = F.coalesce(month_start("order_date"), F.lit("1970-01-01").cast("date"))  # sales without a date stand together
+        named = kept.join(touched, "order_id", "left_semi").select(month).unionByName(new.select(month))
+        months = [row[0] for row in named.distinct().collect()]
+        others = kept.filter(month.isin(months)).join(touched, "order_id", "left_anti")
+        self.months.write(others.unionByName(new).withColumn("order_month", month), number)
+        written = self.months.read_only(number)
+        filled = [] if written is None else [row[0] for row in written.select("order_month").distinct().collect()]
+        entry = self.spark.createDataFrame([(number, batch, months, filled)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/applied")
         return True
 
+    def _current(self, log: list[Row]) -> DataFrame:
+        """The fact after the batches in ``log``."""
+        latest = {month: row.number if month in row.filled else None for row in log for month in row.months}
+        paths = [f"{self.root}/fact/order_month={month}/batch_id={number}" for month, number in latest.items() if number is not None]
+        if not paths:
+            return self.spark.createDataFrame([], FACT_SALES_SCHEMA)
+        return self.spark.read.schema(FACT_SALES_SCHEMA).parquet(*paths)
+
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/fact").select(*FACT_SALES_COLUMNS)
+        return self._current(self._log())

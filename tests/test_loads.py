@@ -88,6 +88,16 @@ def test_incremental_fact_equals_rebuild(spark, tiny):
     assert again.applied() == ["b0", "b1", "b2", "b3"]
 
 
+def test_batch_recomputes_only_its_own_orders(spark, tiny):
+    ts = dt.datetime(2025, 1, 10, tzinfo=UTC)
+    fact = IncrementalSalesFact(spark, _root(spark), spark.createDataFrame([(1,)], "product_id bigint"), Tables(spark, tiny).fx_rates)
+    for order in (1, 2):  # the changes of order 1 are not needed again for order 2 of the same month
+        o = spark.createDataFrame([_order(order, ts, "paid", order, ts)], SHOP_ORDERS)
+        l = spark.createDataFrame([_line(order, 1, 4, order, ts)], ORDER_LINES)
+        assert fact.apply(f"b{order}", o, l, o, l)
+    assert sorted((r.order_id, r.qty) for r in fact.read().collect()) == [(1, 4), (2, 4)]
+
+
 def test_order_merge_is_order_independent(spark, tiny):
     feed = Tables(spark, tiny).shop_orders
     rows = feed.collect()
