@@ -31,6 +31,7 @@ class Step:
     name: str
     build: Callable[["Refresh"], DataFrame]
     partition_by: tuple[str, ...] = ()
+    dealt: bool = False  # the rows of a partition are in few tasks already
 
 
 class Refresh:
@@ -60,7 +61,7 @@ class Refresh:
                 continue
             t0 = time.time()
             df = step.build(self)
-            if step.partition_by:  # few files for each partition
+            if step.partition_by and not step.dealt:  # few files for each partition
                 df = df.hint("rebalance", *step.partition_by)
             w = df.write.mode("overwrite")
             if step.partition_by:
@@ -103,7 +104,7 @@ def default_steps() -> list[Step]:
                 r.table("current_lines"), r.raw.products, r.raw.shop_orders
             ),
         ),
-        Step("events", lambda r: clickstream.clean_events(clickstream.validate_events(r.raw.web_events)), ("event_date",)),
+        Step("events", lambda r: clickstream.clean_events_by_day(clickstream.validate_events(r.raw.web_events)), ("event_date",), dealt=True),
         Step(
             "events_quarantine",
             lambda r: clickstream.quarantine_events(clickstream.validate_events(r.raw.web_events)),

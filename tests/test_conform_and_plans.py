@@ -48,3 +48,11 @@ def test_reports_stay_in_the_jvm_and_push_filters(spark):
     assert "ReadSchema: struct<order_id:bigint,channel:string>" in filtered
     sessions = _physical(clickstream.sessionize_web_events(spark, base))
     assert "CartesianProduct" not in sessions and "BroadcastNestedLoopJoin" not in sessions
+
+
+def test_events_for_daily_partitions_are_shuffled_once(spark):
+    validated = clickstream.validate_events(Warehouse(spark, os.path.join(data_root(), "odd")).raw.web_events)
+    by_day, expected = clickstream.clean_events_by_day(validated), clickstream.clean_events(validated)
+    assert _physical(by_day).count("Exchange hashpartitioning") == 1
+    assert by_day.columns == expected.columns
+    assert by_day.exceptAll(expected).count() == 0 and expected.exceptAll(by_day).count() == 0
