@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from shoplake.functions.text import trim_ws
-from shoplake.session import materialize
+from shoplake.session import many_writers, materialize
 
 
 def conform(df: DataFrame, spec: Mapping[str, tuple[str, str | DataType]]) -> DataFrame:
@@ -44,7 +44,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    with many_writers(df.sparkSession):
+        w.parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, touched: Iterable) -> None:

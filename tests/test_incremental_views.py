@@ -1,11 +1,13 @@
 """Incrementally maintained views equal their full recomputation."""
 
 import datetime as dt
+import os
 import uuid
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.conform import write_table
 from shoplake.plans.dims import ShopperHistoryTable, shopper_history
 from shoplake.plans.traffic import TrafficTable
 from shoplake.sources.raw import Tables
@@ -43,6 +45,13 @@ def test_traffic_recomputes_only_what_late_events_change(spark):
         assert after[one] == tuple(before[one])[1:]
 
 
+def test_few_rows_of_many_partitions_are_written_by_several_tasks(spark):
+    path = _folder(spark, "table")
+    write_table(spark.range(40).withColumn("day", F.col("id") % 20), path, ["day"])
+    writers = {name.split("-")[1] for _, _, files in os.walk(path) for name in files if name.startswith("part-")}
+    assert len(writers) > 1 and spark.read.parquet(path).count() == 40
+
+
 def test_shopper_history_rebuilds_late_changes(spark, tiny):
     t = Tables(spark, tiny)
     updates = t.profile_updates
