@@ -4,12 +4,16 @@ A new event changes the figures of its own day.  It can also change which event
 opens a session, but only its own status and that of events up to half an hour
 later, because nothing else looks back at it.  So the days to recompute are those
 of the new events and of half an hour after them, and each is recomputed from its
-own events and the last half hour before it.  No history is read.
+own events and the last half hour before it.  Events are kept by week, so that
+only the weeks around these days are read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +34,30 @@ def _day_after_gap() -> Column:
     return local_date(F.col("event_ts") + F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"))
 
 
+def _week(day: Column | str) -> Column:
+    return F.trunc(day, "week")
+
+
+def _within(date: Column | str, days: Iterable[dt.date]) -> Column:
+    """Whether ``date`` is one of ``days``, told by runs of days without a gap."""
+    ordered = sorted(set(days))
+    firsts = [d for at, d in enumerate(ordered) if not at or ordered[at - 1] < d - dt.timedelta(days=1)]
+    lasts = [d for at, d in enumerate(ordered) if d == ordered[-1] or ordered[at + 1] > d + dt.timedelta(days=1)]
+    date = F.col(date) if isinstance(date, str) else date
+    return reduce(or_, [date.between(*run) for run in zip(firsts, lasts)], F.lit(False))
+
+
+def _on(days: Iterable[dt.date]) -> Column:
+    """Whether an event is of ``days``; other weeks are not read."""
+    weeks = {d - dt.timedelta(days=d.weekday()) for d in days}
+    return F.col("event_week").isin(weeks) & _within("event_date", days)
+
+
 def metrics_of(events: DataFrame, days: list[dt.date]) -> DataFrame:
     """Metrics of ``days``.  ``events`` holds these days and the half hour before
     each, with ``arrived``, the UTC date on which an event first came."""
-    e = assign_sessions(events, gap_minutes=SESSION_GAP_MINUTES).filter(F.col("event_date").isin(days))
+    e = assign_sessions(events, gap_minutes=SESSION_GAP_MINUTES).filter(_within("event_date", days))
+    e = materialize(e.select("event_date", "visitor_id", "event_type", "is_session_start", "shopper_id", "arrived"), "judged-events")
     per_visitor = e.groupBy("event_date", "visitor_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("event_type") == "purchase", 1)).alias("purchases"),
@@ -55,7 +79,7 @@ class TrafficTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.events = EpochTable(spark, f"{root}/events", ["event_date"])
+        self.events = EpochTable(spark, f"{root}/events", ["event_week"])
         self.path = f"{root}/metrics"
 
     def apply(self, number: int, raw_events: DataFrame) -> list[dt.date]:
@@ -64,11 +88,11 @@ class TrafficTable:
         batch again changes nothing."""
         new = clean_events(validate_events(raw_events)).select(
             "event_id", "visitor_id", "event_ts", "event_type", "shopper_id", "event_date", utc_date("received_ts").alias("arrived"))
-        new = materialize(new, "new-events")
+        new = materialize(new.withColumn("event_week", _week("event_date")), "new-events")
         days = {row[0] for row in new.select("event_date").distinct().collect()}
         known = self.events.read_before(number)
         if known is not None:  # a repeated delivery has the day of the first one
-            new = new.join(known.filter(F.col("event_date").isin(list(days))).select("event_id"), "event_id", "left_anti")
+            new = new.join(known.filter(_on(days)).select("event_id"), "event_id", "left_anti")
         self.events.write(new, number)
         try:
             added = self.spark.read.parquet(self.events.path).filter(F.col("batch_id") == number)
@@ -77,8 +101,7 @@ class TrafficTable:
         both = F.explode(F.array("event_date", _day_after_gap()))
         touched = sorted(row[0] for row in added.select(both).distinct().collect())
         if touched:
-            near = F.col("event_date").isin(touched) | (
-                F.col("event_date").isin([d - dt.timedelta(days=1) for d in touched]) & _day_after_gap().isin(touched))
+            near = _on(touched) | (_on({d - dt.timedelta(days=1) for d in touched}) & _within(_day_after_gap(), touched))
             write_table(metrics_of(self.events.read().filter(near), touched), self.path, ["event_date"])
         return touched
 

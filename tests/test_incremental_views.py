@@ -45,6 +45,18 @@ def test_traffic_recomputes_only_what_late_events_change(spark):
         assert after[one] == tuple(before[one])[1:]
 
 
+def test_traffic_of_many_days_makes_few_folders_of_events(spark):
+    """Made-up events of 60 days, with a gap of some days among them."""
+    start = dt.datetime(2025, 3, 3, 3, tzinfo=dt.timezone.utc)
+    days = [d for d in range(70) if not 20 <= d < 30]
+    made = [(d, "v", None, start + dt.timedelta(days=d), start + dt.timedelta(days=d), "search") + (None,) * 10 for d in days]
+    folder = _folder(spark, "traffic")
+    table = TrafficTable(spark, folder)
+    assert table.apply(0, spark.createDataFrame(made, WEB_EVENTS)) == [start.date() + dt.timedelta(days=d) for d in days]
+    assert [r.events for r in table.read().collect()] == [1] * 60
+    assert len([name for name in os.listdir(f"{folder}/events") if name.startswith("event_")]) == 9
+
+
 def test_few_rows_of_many_partitions_are_written_by_several_tasks(spark):
     path = _folder(spark, "table")
     write_table(spark.range(40).withColumn("day", F.col("id") % 20), path, ["day"])
