@@ -14,6 +14,7 @@ For comparison, ``word_scores`` has the probability by smoothed word counts.
 from __future__ import annotations
 
 import os
+import uuid
 from base64 import b64decode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -332,6 +333,7 @@ def word_scores(docs: DataFrame) -> DataFrame:
         (part, *word_hashes(part.column("text"))) for whole in batches for part in parts(whole, "text"))
     owner = lambda bounds: np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     packed = lambda x: pa.array([v.tobytes() for v in x], pa.binary())
+    joined = lambda column, kind: np.frombuffer(b"".join(column), dtype=kind)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, _ in hashed(batches):
@@ -366,8 +368,9 @@ def word_scores(docs: DataFrame) -> DataFrame:
     tasks = 1 + n_words // WORDS_PER_TASK
 
     def refer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Word count and sums over the frequent words of each text (task -1),
-        and the other words by task."""
+        """For each block of texts its rows, with word counts and sums over the
+        frequent words (task -1), and the other words by task.  The place of a
+        word's text in the block is doubled, plus one if the text trains."""
         for part, words, bounds in hashed(batches):
             rows, own = part.column("row").to_numpy(zero_copy_only=False), owner(bounds)
             at, there = is_frequent(words)
@@ -375,51 +378,63 @@ def word_scores(docs: DataFrame) -> DataFrame:
             logs = np.bincount(own[there], weights=np.log10(counts[at[there]] + 0.1), minlength=len(rows))
             trains = part.column("trains").to_numpy(zero_copy_only=False).astype(bool)
             words, own = words[~there], own[~there]
-            task = (words >> np.uint64(20)) % np.uint64(tasks)
+            task = ((words >> np.uint64(20)) % np.uint64(tasks)).astype(np.int64)
             order = np.argsort(task, kind="stable")
-            cuts = np.searchsorted(task[order], np.arange(1, tasks).astype(np.uint64))
-            words, own = np.split(words[order], cuts), np.split(own[order], cuts)
-            refs = [(rows[o] , trains[o]) for o in own]
+            held, firsts = np.unique(task[order], return_index=True)
+            places = (2 * own + trains[own]).astype(np.int32)[order]
+            block = uuid.uuid4().bytes
             yield pa.RecordBatch.from_arrays([
-                pa.array([-1, *range(tasks)]), packed([np.append(known, np.diff(bounds).astype(float)), *words]), packed([logs, *(r for r, _ in refs)]),
-                packed([rows, *(t for _, t in refs)]),
-            ], names=["task", "words", "rows", "trains"])
+                pa.array([block] * (1 + len(held)), pa.binary()), pa.array([-1, *held], pa.int64()),
+                packed([np.concatenate([rows, np.diff(bounds)]), *np.split(words[order], firsts[1:])][: 1 + len(held)]),
+                packed([np.concatenate([known, logs]), *np.split(places, firsts[1:])][: 1 + len(held)]),
+            ], names=["block", "task", "words", "places"])
 
-    blocks = docs.select("row", "trains", "text").mapInArrow(refer, "task long, words binary, rows binary, trains binary")
+    blocks = docs.select("row", "trains", "text").mapInArrow(refer, "block binary, task long, words binary, places binary")
     blocks = materialize(blocks, "words")
-    columns = "row long, known double, logs double, words double, copies long"
 
     def look_up(group: pd.DataFrame) -> pd.DataFrame:
-        words = np.frombuffer(b"".join(group["words"]), dtype=np.uint64)
-        rows = np.frombuffer(b"".join(group["rows"]), dtype=np.int64)
-        trains = np.frombuffer(b"".join(group["trains"]), dtype=bool)
-        found, at = np.unique(words, return_inverse=True)
-        n = np.bincount(at[trains], minlength=len(found))
-        own, row_at = np.unique(rows, return_inverse=True)
+        """Sums over the words of a task: one row for each block, and one without
+        a block that has the distinct training words."""
+        places = joined(group["places"], np.int32)
+        found, at = np.unique(joined(group["words"], np.uint64), return_inverse=True)
+        n = np.bincount(at[places % 2 == 1], minlength=len(found))
+        sums, start, n_of = [], 0, n[at]
+        for size in group["places"].map(len) // 4:
+            own, each = places[start : start + size] // 2, n_of[start : start + size]
+            texts, own = np.unique(own, return_inverse=True)
+            sums.append((texts.astype(np.int32).tobytes(), np.concatenate(
+                [np.bincount(own, weights=each > 0), np.bincount(own, weights=np.log10(each + 0.1))]).tobytes()))
+            start += size
         return pd.DataFrame({
-            "row": np.append(own, -1), "known": np.append(np.bincount(row_at, weights=n[at] > 0), (n > 0).sum()),
-            "logs": np.append(np.bincount(row_at, weights=np.log10(n[at] + 0.1)), np.inf), "words": 0.0, "copies": 0})
-
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for known, logs, rows in zip(batch["words"], batch["rows"], batch["trains"]):
-                known, sizes = np.split(np.frombuffer(known), 2)
-                yield pd.DataFrame({
-                    "row": np.frombuffer(rows, np.int64), "known": known, "logs": np.frombuffer(logs), "words": sizes, "copies": 1})
+            "block": [*group["block"], None], "distinct": [0] * len(group) + [int((n > 0).sum())],
+            "texts": [*(t for t, _ in sums), None], "sums": [*(v for _, v in sums), None]})
 
+    columns = "block binary, distinct long, texts binary, sums binary"
     others = materialize(blocks.where("task >= 0").groupBy("task").applyInPandas(look_up, columns), "sums")
-    is_count = F.col("logs") == float("inf")  # the row that has a task's distinct training words
-    distinct = int(others.where(is_count).agg(F.sum("known")).first()[0] or 0) + int((counts > 0).sum()) + (n_texts > 0)
+    distinct = int(others.agg(F.sum("distinct")).first()[0] or 0) + int((counts > 0).sum()) + (n_texts > 0)
     total = n_words + n_texts
-    sums = others.where(~is_count).unionByName(blocks.where("task < 0").mapInPandas(unpack, columns))
-    sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "logs", "words", "copies")])
-    n_tokens = F.round(F.col("words") / F.col("copies")).cast("long") + 1
+
+    def add_up(group: pd.DataFrame) -> pd.DataFrame:
+        """The texts of a block, with the sums of all tasks."""
+        first = group["rows"].notna()
+        rows, sizes = np.split(joined(group["rows"][first], np.int64), 2)
+        known, logs = np.split(joined(group["sums"][first], np.float64).copy(), 2)
+        for texts, sums in zip(group["texts"][~first], group["sums"][~first]):
+            texts, (more_known, more_logs) = np.frombuffer(texts, np.int32), np.split(np.frombuffer(sums), 2)
+            known[texts] += more_known  # a text is there once
+            logs[texts] += more_logs
+        return pd.DataFrame({"row": rows, "words": sizes, "known": known.round().astype(np.int64), "logs": logs})
+
+    none = F.lit(None).cast("binary")
+    both = others.where("block is not null").select("block", none.alias("rows"), "texts", "sums").unionByName(
+        blocks.where("task < 0").select("block", F.col("words").alias("rows"), none.alias("texts"), F.col("places").alias("sums")))
+    sums = both.groupBy("block").applyInPandas(add_up, "row long, words long, known long, logs double").dropDuplicates(["row"])
+    n_tokens = F.col("words") + 1
     end_log = float(np.log10(n_texts + 0.1))
     return sums.select(
-        "row", n_tokens.alias("n_tokens"),
-        (F.round(F.col("known") / F.col("copies")) + int(n_texts > 0)).cast("long").alias("n_known"),
+        "row", n_tokens.alias("n_tokens"), (F.col("known") + int(n_texts > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") / F.col("copies") + end_log - n_tokens * float(np.log10(total + 0.1 * (distinct + 1)))).alias("base_score"))
+        (F.col("logs") + end_log - n_tokens * float(np.log10(total + 0.1 * (distinct + 1)))).alias("base_score"))
 
 
 def plain_words(text: str) -> str:
